@@ -35,7 +35,8 @@ def published_run(spark: SparkSession, layer_dir: str) -> str | None:
         return None
     if not rows:
         return None
-    return f"{layer_dir}/{rows[0]['run_id']}"
+    latest = max(rows, key=lambda r: r["published_at"])
+    return f"{layer_dir}/{latest['run_id']}"
 
 
 def new_run(layer_dir: str) -> str:
@@ -43,10 +44,16 @@ def new_run(layer_dir: str) -> str:
     return f"{layer_dir}/run-{uuid.uuid4().hex[:12]}"
 
 
-def publish(spark: SparkSession, layer_dir: str, run_dir: str) -> None:
-    """Make ``run_dir`` the layer's published run; fails if one is published."""
+def publish(spark: SparkSession, layer_dir: str, run_dir: str, replace: bool = False) -> None:
+    """Make ``run_dir`` the layer's published run.
+
+    Without ``replace`` this fails when a run is already published. With it,
+    a newer marker row is added, and readers follow the newest one, so the
+    earlier version is replaced as a whole.
+    """
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
     marker = spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MARKER_SCHEMA
     )
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{layer_dir}/{MARKER}")
+    mode = "append" if replace else "errorifexists"
+    marker.coalesce(1).write.mode(mode).parquet(f"{layer_dir}/{MARKER}")

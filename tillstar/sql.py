@@ -42,7 +42,11 @@ def reference_sql(name: str) -> str:
     A job's file either starts with its final SELECT or with ``,`` and more
     CTEs of its own.
     """
-    body = _strip_comments(_read(name)).strip()
+    return with_prelude(_read(name))
+
+
+def with_prelude(text: str) -> str:
+    """A statement over the clean source and star CTEs followed by ``text``."""
+    body = _strip_comments(text).strip()
     prelude = ",\n".join(_strip_comments(_read(p)).strip() for p in _PRELUDE)
-    joiner = "\n" if body.startswith(",") else "\n"
-    return f"WITH {prelude}{joiner}{body}"
+    return f"WITH {prelude}\n{body}"
