@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = (_ROOT / "sources" / "sql", _ROOT / "plans" / "sql")
+_FOLDERS = (_ROOT / "sources" / "sql", _ROOT / "plans" / "sql", _ROOT / "streaming" / "sql")
 _PRELUDE = ("clean_source", "star")
 
 
