@@ -5,7 +5,8 @@ task. Here rows are split into ordered ranges whose boundaries come from an
 approximate quantile pass; each range is numbered on its own and shifted by
 the sizes of the ranges before it. The boundaries only balance the work: any
 boundaries give the same numbers, so the result does not depend on how the
-input is partitioned.
+input is partitioned. The same pass counts the rows, and an input of at
+most ``SINGLE_RANGE_ROWS`` rows (a checked bound) is numbered in one range.
 """
 
 from __future__ import annotations
@@ -48,20 +49,35 @@ def _bucket_expr(value: Column, bounds: list[float], lo: int, hi: int) -> Column
     ).otherwise(_bucket_expr(value, bounds, lo, mid - 1))
 
 
-def range_buckets(df: DataFrame, order: Order, ranges: int | None = None) -> Column:
-    """Monotone range index of ``order.column``; rows that tie share a range."""
+# Inputs up to this many rows are numbered as one range: one sorted task of
+# bounded size is cheaper than computing and balancing ranges.
+SINGLE_RANGE_ROWS = 1_000_000
+
+
+def range_bounds(df: DataFrame, order: Order, ranges: int | None = None) -> list[float]:
+    """Sorted range boundaries for ``order.column``; empty for a small input.
+
+    One aggregation gives the row count and approximate quantiles together.
+    """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranges = max(1, ranges)
+    if ranges <= 1:
+        return []
+    value = F.col(order.column).cast("double")
+    probs = [i / ranges for i in range(1, ranges)]
+    row = df.agg(
+        F.count("*").alias("n"),
+        F.percentile_approx(value, probs, max(10_000, 4 * ranges)).alias("q"),
+    ).first()
+    if row["n"] <= SINGLE_RANGE_ROWS or not row["q"]:
+        return []
+    return sorted({q for q in row["q"] if q is not None})
+
+
+def range_index(order: Order, bounds: list[float]) -> Column:
+    """Monotone range index of ``order.column`` in sort order; rows that tie share a range."""
     value = F.col(order.column).cast("double")
-    bounds: list[float] = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        quantiles = df.approxQuantile(order.column, probs, 1.0 / (4 * ranges))
-        bounds = sorted({q for q in quantiles if q is not None})
-    if not bounds:
-        return F.lit(0)
     idx = F.coalesce(_bucket_expr(value, bounds, 0, len(bounds)), F.lit(0))
     if order.ascending:
         return idx
@@ -83,16 +99,24 @@ def global_rank(
     ``with_total`` also adds the total row count under that name.
     """
     orders = _order_list(order_by)
-    bucketed = df.withColumn("_range", range_buckets(df, orders[0], ranges))
+    sort = [_sort_col(o) for o in orders]
+    bounds = range_bounds(df, orders[0], ranges)
+    if not bounds:
+        # At most SINGLE_RANGE_ROWS rows: one ordered task.
+        ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
+        if with_total:
+            ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
+        return ranked
+    bucketed = df.withColumn("_range", range_index(orders[0], bounds))
     sizes = bucketed.groupBy("_range").agg(F.count("*").alias("_size"))
-    # At most ranges + 2 rows, so one task and a broadcast are bounded.
+    # At most len(bounds) + 2 rows, so one task and a broadcast are bounded.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_range",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    within = Window.partitionBy("_range").orderBy(*[_sort_col(o) for o in orders])
+    within = Window.partitionBy("_range").orderBy(*sort)
     ranked = bucketed.withColumn("_rn", F.row_number().over(within)).join(
         F.broadcast(offsets), "_range"
     )

@@ -18,7 +18,7 @@ from tillstar.functions.calendar import calendar_columns, date_key
 from tillstar.functions.money import line_total
 from tillstar.operators.keys import assign_keys
 from tillstar.operators.lookup import resolve_key
-from tillstar.sources.intake import clean_source, ensure_intake
+from tillstar.sources.intake import clean_source, ensure_intake, run_concurrently
 from tillstar.sources.publish import new_run, publish, published_run
 from tillstar.sources.schemas import STAR_KEYS, STAR_SCHEMAS, STAR_TABLES
 from tillstar.sources.writes import load_if_empty
@@ -237,11 +237,13 @@ def build_star(
         "dim_customer": dim_customer(source["customer_accounts"]),
         "dim_product": dim_product(source["product"], source["category"], as_of),
     }
-    stored: dict[str, DataFrame] = {}
-    for name, df in dims.items():
+    def load(name: str) -> DataFrame:
         path = f"{run}/{name}"
-        load_if_empty(df.select(*STAR_SCHEMAS[name].fieldNames()), path)
-        stored[name] = spark.read.schema(STAR_SCHEMAS[name]).parquet(path)
+        load_if_empty(dims[name].select(*STAR_SCHEMAS[name].fieldNames()), path)
+        return spark.read.schema(STAR_SCHEMAS[name]).parquet(path)
+
+    # The five dimensions are independent: load them concurrently.
+    stored = run_concurrently({name: (lambda name=name: load(name)) for name in dims})
     fact = fact_retail(source["order_items"], source["order_headers"], stored)
     load_if_empty(fact, f"{run}/fact_retail")
 

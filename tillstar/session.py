@@ -49,8 +49,9 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # An existing session keeps its static settings; SQL settings apply now.
     for key, value in conf.items():
-        if not key.startswith("spark.ui") and key != "spark.checkpoint.dir":
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)

@@ -23,6 +23,8 @@ table is written once, partitioned by status, so the clean source is the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -167,37 +169,50 @@ def flag_table(
     return df
 
 
-# Parents before children, so every table is flagged after the tables it names.
-INTAKE_ORDER = (
-    "regions",
-    "category",
-    "customer_accounts",
-    "branch",
-    "product",
-    "employee",
-    "order_headers",
-    "order_items",
+# Parents before children: each level only names tables of earlier levels,
+# so the tables of one level are taken in concurrently.
+INTAKE_LEVELS = (
+    ("regions", "category", "customer_accounts"),
+    ("branch", "product"),
+    ("employee",),
+    ("order_headers",),
+    ("order_items",),
 )
+INTAKE_ORDER = tuple(t for level in INTAKE_LEVELS for t in level)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from driver threads, so small jobs share the cluster."""
+    if len(tasks) == 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
 
 
 def run_intake(spark: SparkSession, source_dir: str, run_dir: str) -> None:
     """Flag and write every raw table and the intake counts into ``run_dir``."""
     flagged: dict[str, DataFrame] = {}
-    counts = []
-    for table in INTAKE_ORDER:
+
+    def take_in(table: str):
         raw = read_table(spark, source_dir, table)
         parents = {ref.parent: flagged[ref.parent] for ref in SOURCE_RULES[table].references}
         rows = flag_table(table, raw.distinct(), parents)
         path = f"{run_dir}/{table}"
         rows.write.mode("errorifexists").partitionBy("status").parquet(path)
-        flagged[table] = spark.read.parquet(path)
+        stored = spark.read.parquet(path)
         by_status = {
-            r["status"]: r["n"]
-            for r in flagged[table].groupBy("status").agg(F.count("*").alias("n")).collect()
+            r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count("*").alias("n")).collect()
         }
-        read = raw.count()
         n_q, n_d, n_k = (by_status.get(s, 0) for s in (QUARANTINED, DROPPED, KEPT))
-        counts.append((table, read, n_q + n_d + n_k, n_q, n_d, n_k))
+        return stored, (table, raw.count(), n_q + n_d + n_k, n_q, n_d, n_k)
+
+    counts = []
+    for level in INTAKE_LEVELS:
+        done = run_concurrently({t: (lambda t=t: take_in(t)) for t in level})
+        for table, (stored, row) in done.items():
+            flagged[table] = stored
+            counts.append(row)
     order = {t: i for i, t in enumerate(RAW_TABLES)}
     counts.sort(key=lambda r: order[r[0]])
     spark.createDataFrame(counts, COUNTS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(

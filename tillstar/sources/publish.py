@@ -27,8 +27,15 @@ _MARKER_SCHEMA = T.StructType(
 )
 
 
+# Runs of layers published once (never replaced), remembered per application.
+_ONCE: dict[tuple[str, str], str] = {}
+
+
 def published_run(spark: SparkSession, layer_dir: str) -> str | None:
     """Run folder named by the layer's marker, or None if nothing is published."""
+    cached = _ONCE.get((spark.sparkContext.applicationId, layer_dir))
+    if cached is not None:
+        return cached
     try:
         rows = spark.read.schema(_MARKER_SCHEMA).parquet(f"{layer_dir}/{MARKER}").collect()
     except AnalysisException:
@@ -36,6 +43,8 @@ def published_run(spark: SparkSession, layer_dir: str) -> str | None:
     if not rows:
         return None
     latest = max(rows, key=lambda r: r["published_at"])
+    if len(rows) == 1:
+        _ONCE[(spark.sparkContext.applicationId, layer_dir)] = f"{layer_dir}/{rows[0]['run_id']}"
     return f"{layer_dir}/{latest['run_id']}"
 
 
@@ -57,3 +66,5 @@ def publish(spark: SparkSession, layer_dir: str, run_dir: str, replace: bool = F
     )
     mode = "append" if replace else "errorifexists"
     marker.coalesce(1).write.mode(mode).parquet(f"{layer_dir}/{MARKER}")
+    if not replace:
+        _ONCE[(spark.sparkContext.applicationId, layer_dir)] = run_dir
