@@ -1,9 +1,9 @@
 """Approximate and model-based reports over the star.
 
-Sketches keep these reports cheap on a large fact: HyperLogLog++ for
-distinct customers and Greenwald-Khanna summaries (``percentile_approx``)
-for quantiles, both merged from partial per-partition states, so no group
-is ever gathered whole into one task.
+Sketches keep these reports cheap on a large fact: a HyperLogLog sketch
+(``hll_sketch_agg``) for distinct customers and Greenwald-Khanna summaries
+(``percentile_approx``) for quantiles, both merged from partial
+per-partition states, so no group is ever gathered whole into one task.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from tillstar.plans import reports
 
 Star = dict[str, DataFrame]
 
-# Relative standard deviation of the distinct-count sketch; errors are a few
-# times this at most.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets, about 0.8% standard
+# error on large groups; small groups are kept as exact hash lists.
+DISTINCT_LG_K = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,7 +33,13 @@ def approx_distinct_customers_by_branch_month(star: Star) -> DataFrame:
         fact.join(branch, "branch_key")
         .join(time, "date_key")
         .groupBy("branch_id", "year", "month")
-        .agg(F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("double").alias("customers_estimate"))
+        .agg(F.hll_sketch_agg("customer_key", DISTINCT_LG_K).alias("_sketch"))
+        .select(
+            "branch_id",
+            "year",
+            "month",
+            F.hll_sketch_estimate("_sketch").cast("double").alias("customers_estimate"),
+        )
     )
 
 
