@@ -20,6 +20,15 @@ from tillstar.operators.keys import Order, global_rank, tiles_from_rank
 Star = dict[str, DataFrame]
 
 
+def sorted_report(df: DataFrame, *order) -> DataFrame:
+    """Sort a report whose rows are bounded by dimension sizes, not by the fact.
+
+    The aggregated rows are moved into one partition by a small shuffle and
+    sorted there, which avoids the sampling job of a range-partitioned sort.
+    """
+    return df.repartition(1).orderBy(*order)
+
+
 def category_monthly_sales(star: Star) -> DataFrame:
     """Units and revenue per calendar year, month and category of the product version sold."""
     fact, product, time = star["fact_retail"], star["dim_product"], star["dim_time"]
@@ -31,8 +40,8 @@ def category_monthly_sales(star: Star) -> DataFrame:
             F.sum("quantity").cast("long").alias("units_sold"),
             money_sum("line_total").alias("total_revenue"),
         )
-        .orderBy("category_name", "year", "month")
-        .select("year", "month", "category_name", "units_sold", "total_revenue")
+    ).transform(lambda d: sorted_report(d, "category_name", "year", "month")).select(
+        "year", "month", "category_name", "units_sold", "total_revenue"
     )
 
 
@@ -50,7 +59,7 @@ def category_revenue_pivot(star: Star, categories: list[str] | None = None) -> D
         pivoted = pivoted.pivot("category_name")
     else:
         pivoted = pivoted.pivot("category_name", categories)
-    return pivoted.agg(F.first("total_revenue")).orderBy("period")
+    return sorted_report(pivoted.agg(F.first("total_revenue")), "period")
 
 
 def branch_revenue(star: Star) -> DataFrame:
@@ -60,7 +69,7 @@ def branch_revenue(star: Star) -> DataFrame:
         fact.join(branch.select("branch_key", "branch_id", "region_name"), "branch_key")
         .groupBy("branch_id", "region_name")
         .agg(money_sum("line_total").alias("revenue"))
-        .orderBy(F.col("revenue").desc())
+        .transform(lambda d: sorted_report(d, F.col("revenue").desc()))
     )
 
 
@@ -71,7 +80,7 @@ def region_revenue(star: Star) -> DataFrame:
         fact.join(branch.select("branch_key", "region_name"), "branch_key")
         .groupBy("region_name")
         .agg(money_sum("line_total").alias("revenue"))
-        .orderBy(F.col("revenue").desc())
+        .transform(lambda d: sorted_report(d, F.col("revenue").desc()))
     )
 
 
@@ -150,7 +159,7 @@ def top_decile_category_mix(star: Star, tiles: int = 10) -> DataFrame:
         .join(product.select("product_key", "category_name"), "product_key")
         .groupBy("category_name")
         .agg(money_sum("line_total").alias("total_revenue"), F.sum("quantity").cast("long").alias("total_units"))
-        .orderBy(F.col("total_revenue").desc())
+        .transform(lambda d: sorted_report(d, F.col("total_revenue").desc()))
     )
 
 
@@ -174,7 +183,7 @@ def weekly_avg_order_value(star: Star) -> DataFrame:
         order_totals(star)
         .groupBy("year", "week")
         .agg((F.sum("total_revenue").cast("double") / F.count("*")).alias("avg_order_value"))
-        .orderBy("year", "week")
+        .transform(lambda d: sorted_report(d, "year", "week"))
     )
 
 
@@ -183,7 +192,7 @@ def weekly_aov_series(star: Star) -> DataFrame:
     return (
         weekly_avg_order_value(star)
         .select("year", "week", week_label(F.col("year"), F.col("week")).alias("period"), "avg_order_value")
-        .orderBy("year", "week")
+        .transform(lambda d: sorted_report(d, "year", "week"))
         .select("period", "avg_order_value")
     )
 
@@ -205,7 +214,7 @@ def weekly_aov_trend(star: Star) -> DataFrame:
         "avg_order_value",
         prev.alias("prev_avg_order_value"),
         (F.col("avg_order_value") - prev).alias("change"),
-    ).orderBy("year", "week")
+    ).transform(lambda d: sorted_report(d, "year", "week"))
 
 
 def _sold_sets(star: Star) -> DataFrame:
@@ -260,7 +269,7 @@ def unsold_summary(star: Star) -> DataFrame:
         "branch_id",
         "unsold_pairs",
         F.sum("unsold_pairs").over(Window.partitionBy()).cast("long").alias("total_pairs"),
-    ).orderBy("branch_id")
+    ).transform(lambda d: sorted_report(d, "branch_id"))
 
 
 def rep_quarterly_revenue(star: Star) -> DataFrame:
@@ -279,8 +288,10 @@ def rep_quarterly_revenue(star: Star) -> DataFrame:
         .join(time, "date_key")
         .groupBy("employee_id", "first_name", "last_name", "year", "quarter")
         .agg(F.sum("_rev").cast("decimal(20,2)").alias("revenue"))
-        .orderBy(
-            F.col("employee_id").asc_nulls_last(), F.col("year").desc(), F.col("quarter").asc()
+        .transform(
+            lambda d: sorted_report(
+                d, F.col("employee_id").asc_nulls_last(), F.col("year").desc(), F.col("quarter").asc()
+            )
         )
     )
 
@@ -292,7 +303,7 @@ def rep_directory(star: Star) -> DataFrame:
         .select(full_name(F.col("first_name"), F.col("last_name")).alias("rep"))
         .filter(F.col("rep").isNotNull())
         .distinct()
-        .orderBy("rep")
+        .transform(lambda d: sorted_report(d, "rep"))
     )
 
 
@@ -309,8 +320,8 @@ def rep_series(star: Star, rep: str | None = None) -> DataFrame:
         matched = quarterly.join(chosen, "rep", "left_semi")
     else:
         matched = quarterly.filter(F.col("rep") == F.lit(rep))
-    return matched.orderBy(
-        F.col("employee_id").asc_nulls_last(), F.col("year").desc(), F.col("quarter").asc()
+    return sorted_report(
+        matched, F.col("employee_id").asc_nulls_last(), F.col("year").desc(), F.col("quarter").asc()
     ).select(
         "employee_id", "rep", quarter_label(F.col("year"), F.col("quarter")).alias("period"), "revenue"
     )

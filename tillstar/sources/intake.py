@@ -194,27 +194,34 @@ def run_intake(spark: SparkSession, source_dir: str, run_dir: str) -> None:
     """Flag and write every raw table and the intake counts into ``run_dir``."""
     flagged: dict[str, DataFrame] = {}
 
-    def take_in(table: str):
+    def take_in(table: str) -> DataFrame:
         raw = read_table(spark, source_dir, table)
+        if table == "order_items":
+            # Cluster lines by order once: the distinct, the lookup of the
+            # order and the first-line window all reuse this partitioning.
+            raw = raw.repartition("order_id")
         parents = {ref.parent: flagged[ref.parent] for ref in SOURCE_RULES[table].references}
         rows = flag_table(table, raw.distinct(), parents)
         path = f"{run_dir}/{table}"
         rows.write.mode("errorifexists").partitionBy("status").parquet(path)
-        stored = spark.read.parquet(path)
-        by_status = {
-            r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count("*").alias("n")).collect()
-        }
-        n_q, n_d, n_k = (by_status.get(s, 0) for s in (QUARANTINED, DROPPED, KEPT))
-        return stored, (table, raw.count(), n_q + n_d + n_k, n_q, n_d, n_k)
+        return spark.read.parquet(path)
 
-    counts = []
     for level in INTAKE_LEVELS:
-        done = run_concurrently({t: (lambda t=t: take_in(t)) for t in level})
-        for table, (stored, row) in done.items():
-            flagged[table] = stored
-            counts.append(row)
-    order = {t: i for i, t in enumerate(RAW_TABLES)}
-    counts.sort(key=lambda r: order[r[0]])
+        flagged.update(run_concurrently({t: (lambda t=t: take_in(t)) for t in level}))
+
+    # All counts in one job: raw rows per table and stored rows per status.
+    parts = [
+        read_table(spark, source_dir, t, []).select(F.lit(t).alias("t"), F.lit("read").alias("s"))
+        for t in RAW_TABLES
+    ] + [flagged[t].select(F.lit(t).alias("t"), F.col("status").alias("s")) for t in RAW_TABLES]
+    tally = {
+        (r["t"], r["s"]): r["n"]
+        for r in reduce(DataFrame.unionByName, parts).groupBy("t", "s").agg(F.count("*").alias("n")).collect()
+    }
+    counts = []
+    for t in RAW_TABLES:
+        n_q, n_d, n_k = (tally.get((t, s), 0) for s in (QUARANTINED, DROPPED, KEPT))
+        counts.append((t, tally.get((t, "read"), 0), n_q + n_d + n_k, n_q, n_d, n_k))
     spark.createDataFrame(counts, COUNTS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
         f"{run_dir}/_counts"
     )
