@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import calendar_columns, date_key
 from tillstar.functions.money import line_total
+from tillstar.operators.checks import check_rows
 from tillstar.operators.keys import assign_keys
 from tillstar.operators.lookup import resolve_key
 from tillstar.sources.intake import clean_source, ensure_intake, run_concurrently
@@ -226,6 +227,21 @@ class LoadBlocked(RuntimeError):
     """The loaded star failed a check and was not published."""
 
 
+def require_clean(source: dict[str, DataFrame]) -> None:
+    """Fail the load if any source table breaks a not-null, length or positivity rule.
+
+    The clean source passes by construction; the check guards the load
+    against a source layer written by anything else.
+    """
+    checks = reduce(DataFrame.unionByName, [check_rows(df, t) for t, df in source.items()])
+    bad = [r for r in checks.filter(F.col("violations") > 0).collect()]
+    if bad:
+        raise LoadBlocked(
+            "source rule violations: "
+            + ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}={r['violations']}" for r in bad)
+        )
+
+
 def build_star(
     spark: SparkSession, source: dict[str, DataFrame], run: str, as_of: dt.date = LOAD_DATE
 ) -> None:
@@ -275,6 +291,7 @@ def ensure_star(
         return run
     intake = ensure_intake(spark, source_dir, warehouse)
     source = clean_source(spark, intake)
+    require_clean(source)
     run = new_run(layer)
     build_star(spark, source, run, as_of)
     checks = star_integrity_checks(read_star(spark, run), source["order_items"])

@@ -34,7 +34,11 @@ def stream_table(
 
 
 _LOG_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("high", T.LongType()),
+    ]
 )
 
 
@@ -55,6 +59,14 @@ class BatchLog:
         log = self._log()
         return [] if log is None else [(r["batch_id"], r["attempt"]) for r in log.collect()]
 
+    def high(self) -> int:
+        """Largest ``high`` value recorded by a commit (0 before any)."""
+        log = self._log()
+        if log is None:
+            return 0
+        value = log.agg(F.max("high")).first()[0]
+        return int(value or 0)
+
     def is_committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.committed())
 
@@ -64,8 +76,9 @@ class BatchLog:
     def write(self, name: str, attempt: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}/attempt={attempt}")
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        row = self.spark.createDataFrame([(int(batch_id), attempt)], _LOG_SCHEMA)
+    def commit(self, batch_id: int, attempt: str, high: int | None = None) -> None:
+        """Record a batch as done; ``high`` carries a running maximum, such as the last key used."""
+        row = self.spark.createDataFrame([(int(batch_id), attempt, high)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:

@@ -74,8 +74,12 @@ class LineIngest:
         quarantined = flagged.filter(F.col("status") == QUARANTINED).select(*cols, "rules")
         first = flagged.filter(F.col("status") == KEPT).select(*cols)
         stored = self.fact()
-        fresh = first.join(stored.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
-        top = stored.agg(F.coalesce(F.max("fact_key"), F.lit(0)).alias("m")).first()["m"]
+        # Only stored rows in the batch's order-id range can match; a range
+        # filter lets Parquet statistics skip every other batch's files.
+        lo, hi = first.agg(F.min("order_id"), F.max("order_id")).first()
+        nearby = stored.filter(F.col("order_id").between(lo, hi)) if lo is not None else stored.limit(0)
+        fresh = first.join(nearby.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
+        top = self.log.high()
         keyed = assign_keys(
             fresh.select("order_id", "product_id", "quantity", "unit_price"),
             "fact_key",
@@ -96,9 +100,16 @@ class LineIngest:
             line_total(F.col("quantity"), F.col("unit_price")).alias("line_total"),
         )
         attempt = self.log.new_attempt()
-        self.log.write("fact", attempt, rows)
+        self.log.write("fact", attempt, rows.sortWithinPartitions("order_id"))
         self.log.write("quarantine", attempt, quarantined)
-        self.log.commit(batch_id, attempt)
+        # The last key used, read from this attempt's own files only.
+        batch_high = (
+            self.spark.read.schema(FACT_SCHEMA)
+            .parquet(f"{self.log.root}/fact/attempt={attempt}")
+            .agg(F.max("fact_key"))
+            .first()[0]
+        )
+        self.log.commit(batch_id, attempt, max(top, int(batch_high or 0)))
 
     def start(self, landing_dir: str, max_files: int | None = None):
         stream = stream_table(self.spark, landing_dir, "order_items", max_files)
