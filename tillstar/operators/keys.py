@@ -102,11 +102,13 @@ def global_rank(
     sort = [_sort_col(o) for o in orders]
     bounds = range_bounds(df, orders[0], ranges)
     if not bounds:
-        # At most SINGLE_RANGE_ROWS rows: one ordered task.
+        # At most SINGLE_RANGE_ROWS rows: one ordered task, then spread out
+        # again by the leading key so later stages run in parallel (adaptive
+        # execution merges the partitions back for small tables).
         ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
         if with_total:
             ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
-        return ranked
+        return ranked.repartition(orders[0].column)
     bucketed = df.withColumn("_range", range_index(orders[0], bounds))
     sizes = bucketed.groupBy("_range").agg(F.count("*").alias("_size"))
     # At most len(bounds) + 2 rows, so one task and a broadcast are bounded.

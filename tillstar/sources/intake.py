@@ -169,8 +169,7 @@ def flag_table(
     return df
 
 
-# Parents before children: each level only names tables of earlier levels,
-# so the tables of one level are taken in concurrently.
+# Parents before children: each level only names tables of earlier levels.
 INTAKE_LEVELS = (
     ("regions", "category", "customer_accounts"),
     ("branch", "product"),
@@ -206,8 +205,21 @@ def run_intake(spark: SparkSession, source_dir: str, run_dir: str) -> None:
         rows.write.mode("errorifexists").partitionBy("status").parquet(path)
         return spark.read.parquet(path)
 
-    for level in INTAKE_LEVELS:
-        flagged.update(run_concurrently({t: (lambda t=t: take_in(t)) for t in level}))
+    # Each table starts as soon as the tables it names are written, so a slow
+    # table delays only its own children. Submission follows INTAKE_ORDER,
+    # so every wait is on a task that was submitted earlier.
+    with ThreadPoolExecutor(max_workers=len(INTAKE_ORDER)) as pool:
+        futures = {}
+
+        def after_parents(table: str) -> DataFrame:
+            for ref in SOURCE_RULES[table].references:
+                flagged[ref.parent] = futures[ref.parent].result()
+            return take_in(table)
+
+        for table in INTAKE_ORDER:
+            futures[table] = pool.submit(after_parents, table)
+        for table in INTAKE_ORDER:
+            flagged[table] = futures[table].result()
 
     # All counts in one job: raw rows per table and stored rows per status.
     parts = [
