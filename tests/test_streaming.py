@@ -15,7 +15,7 @@ from tillstar import sql as reference
 from tillstar.plans import scd2
 from tillstar.plans.warehouse import clean, published_star
 from tillstar.session import warehouse_dir
-from tillstar.sources.intake import _flagged, clean_table, ensure_intake
+from tillstar.sources.intake import flagged_table, clean_table, ensure_intake
 from tillstar.sources.reports import orders_dedup
 from tillstar.streaming import orders as order_stream
 from tillstar.streaming.lines import LineIngest
@@ -76,8 +76,8 @@ def test_line_stream_builds_the_fact(spark, source, landing, scratch):
     ingest = LineIngest(
         spark,
         scratch,
-        _flagged(spark, run, "order_headers"),
-        _flagged(spark, run, "product"),
+        flagged_table(spark, run, "order_headers"),
+        flagged_table(spark, run, "product"),
         clean_table(spark, run, "order_headers"),
         {k: v for k, v in star.items() if k != "fact_retail"},
     )
@@ -89,7 +89,7 @@ def test_line_stream_builds_the_fact(spark, source, landing, scratch):
             "unit_price", "line_total"]
     assert same_rows(fact.select(*cols).collect(), star["fact_retail"].select(*cols).collect())
     quarantined = ingest.quarantine().drop("rules").distinct()
-    expected = _flagged(spark, run, "order_items").filter("status = 'quarantined'").drop("rules", "status")
+    expected = flagged_table(spark, run, "order_items").filter("status = 'quarantined'").drop("rules", "status")
     assert same_rows(quarantined.collect(), expected.collect())
 
 

@@ -31,6 +31,10 @@ def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.region_revenue(published_star(spark, source_dir))
 
 
+def category_mix_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_mix_by_region(published_star(spark, source_dir))
+
+
 def branch_above_region_average(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.branch_above_region_average(published_star(spark, source_dir))
 

@@ -84,6 +84,27 @@ def region_revenue(star: Star) -> DataFrame:
     )
 
 
+def category_mix_by_region(star: Star) -> DataFrame:
+    """Revenue of each category per region and its share of the region's revenue.
+
+    Aggregated per (branch, product version) first, so the two dimension
+    joins see one row per pair instead of one per line.
+    """
+    per_pair = star["fact_retail"].groupBy("branch_key", "product_key").agg(money_sum("line_total").alias("_rev"))
+    joined = per_pair.join(star["dim_branch"].select("branch_key", "region_name"), "branch_key").join(
+        star["dim_product"].select("product_key", "category_name"), "product_key"
+    )
+    per_cat = joined.groupBy("region_name", "category_name").agg(F.sum("_rev").cast("decimal(20,2)").alias("revenue"))
+    totals = per_cat.groupBy("region_name").agg(F.sum("revenue").alias("_region_total"))
+    out = per_cat.join(totals, "region_name").select(
+        "region_name",
+        "category_name",
+        "revenue",
+        (F.col("revenue").cast("double") / F.col("_region_total").cast("double")).alias("share"),
+    )
+    return sorted_report(out, "region_name", F.col("revenue").desc(), "category_name")
+
+
 def branch_above_region_average(star: Star) -> DataFrame:
     """Branch revenue next to its region's mean branch revenue, flagged when above."""
     by_branch = branch_revenue(star)

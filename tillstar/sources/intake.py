@@ -255,7 +255,8 @@ def ensure_intake(spark: SparkSession, source_dir: str, warehouse: str) -> str:
     return run
 
 
-def _flagged(spark: SparkSession, run: str, table: str) -> DataFrame:
+def flagged_table(spark: SparkSession, run: str, table: str) -> DataFrame:
+    """Every distinct row of one table with its broken ``rules`` and ``status``."""
     schema = T.StructType(
         RAW_SCHEMAS[table].fields
         + [
@@ -269,14 +270,14 @@ def _flagged(spark: SparkSession, run: str, table: str) -> DataFrame:
 def clean_table(spark: SparkSession, run: str, table: str) -> DataFrame:
     """Kept rows of one table: the clean source."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
-    return _flagged(spark, run, table).filter(F.col("status") == KEPT).select(*cols)
+    return flagged_table(spark, run, table).filter(F.col("status") == KEPT).select(*cols)
 
 
 def quarantined_rows(spark: SparkSession, run: str, table: str) -> DataFrame:
     """Quarantined distinct rows of one table with the rules they break."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
     return (
-        _flagged(spark, run, table)
+        flagged_table(spark, run, table)
         .filter(F.col("status") == QUARANTINED)
         .select(*cols, "rules")
     )

@@ -125,7 +125,7 @@ def order_lines_stream_ingest(spark: SparkSession, source_dir: str, max_files: i
     """The fact built by streaming every order line once."""
     from tillstar.plans.warehouse import published_star
     from tillstar.session import warehouse_dir
-    from tillstar.sources.intake import _flagged, clean_table, ensure_intake
+    from tillstar.sources.intake import flagged_table, clean_table, ensure_intake
 
     wh = warehouse_dir(spark, source_dir)
     run = ensure_intake(spark, source_dir, wh)
@@ -133,8 +133,8 @@ def order_lines_stream_ingest(spark: SparkSession, source_dir: str, max_files: i
     ingest = LineIngest(
         spark,
         f"{wh}/streams/order_lines",
-        _flagged(spark, run, "order_headers"),
-        _flagged(spark, run, "product"),
+        flagged_table(spark, run, "order_headers"),
+        flagged_table(spark, run, "product"),
         clean_table(spark, run, "order_headers"),
         {k: v for k, v in star.items() if k != "fact_retail"},
     )

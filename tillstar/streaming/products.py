@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans.scd2 import DIM_COLUMNS, latest_changes, merge, update_by_key
+from tillstar.operators.updates import update_by_key
+from tillstar.plans.scd2 import DIM_COLUMNS, latest_changes, merge
 from tillstar.sources.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from tillstar.streaming.common import BatchLog, run_available, stream_table
 
