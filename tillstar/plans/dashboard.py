@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import reports
+from tillstar.sources.intake import run_concurrently
 from tillstar.sources.publish import new_run, publish, published_run
 
 # The report tables the dashboard reads, in page order.
@@ -28,8 +29,12 @@ DASHBOARD_REPORTS = {
 def refresh(spark: SparkSession, star: dict[str, DataFrame], layer: str) -> tuple[str, DataFrame]:
     """Write every report to a new run, publish it, and return the run and row counts."""
     run = new_run(layer)
-    for name, build in DASHBOARD_REPORTS.items():
-        build(star).write.mode("errorifexists").parquet(f"{run}/{name}")
+
+    def write(name: str) -> None:
+        DASHBOARD_REPORTS[name](star).write.mode("errorifexists").parquet(f"{run}/{name}")
+
+    # The reports are independent jobs over the same star.
+    run_concurrently({name: (lambda name=name: write(name)) for name in DASHBOARD_REPORTS})
     publish(spark, layer, run, replace=True)
     return run, report_counts(spark, run)
 

@@ -291,9 +291,11 @@ def ensure_star(
         return run
     intake = ensure_intake(spark, source_dir, warehouse)
     source = clean_source(spark, intake)
-    require_clean(source)
     run = new_run(layer)
-    build_star(spark, source, run, as_of)
+    # The source rule gate runs beside the build; both finish before publishing.
+    run_concurrently(
+        {"rules": lambda: require_clean(source), "build": lambda: build_star(spark, source, run, as_of)}
+    )
     checks = star_integrity_checks(read_star(spark, run), source["order_items"])
     failed = [r for r in checks.collect() if r["violations"] != 0]
     if failed:
