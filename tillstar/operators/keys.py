@@ -92,23 +92,33 @@ def global_rank(
     start: int = 1,
     ranges: int | None = None,
     with_total: str | None = None,
+    at_most: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Add ``name``: the row's position in ``order_by`` order, from ``start``.
 
     The order must be total (unique keys) for the numbers to be fixed.
     ``with_total`` also adds the total row count under that name.
+    ``at_most`` is a known upper bound on the row count (for example the
+    size of the dimension the rows come from); when it is within
+    ``SINGLE_RANGE_ROWS`` the counting pass is skipped. ``spread`` hashes a
+    single-range result back out by the leading key, for outputs that feed
+    large joins or writes.
     """
     orders = _order_list(order_by)
     sort = [_sort_col(o) for o in orders]
-    bounds = range_bounds(df, orders[0], ranges)
+    if at_most is not None and at_most <= SINGLE_RANGE_ROWS:
+        bounds = []
+    else:
+        bounds = range_bounds(df, orders[0], ranges)
     if not bounds:
-        # At most SINGLE_RANGE_ROWS rows: one ordered task, then spread out
-        # again by the leading key so later stages run in parallel (adaptive
-        # execution merges the partitions back for small tables).
+        # At most SINGLE_RANGE_ROWS rows: one ordered task, optionally spread
+        # out again by the leading key so later stages run in parallel
+        # (adaptive execution merges the partitions back for small tables).
         ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
         if with_total:
             ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
-        return ranked.repartition(orders[0].column)
+        return ranked.repartition(orders[0].column) if spread else ranked
     bucketed = df.withColumn("_range", range_index(orders[0], bounds))
     sizes = bucketed.groupBy("_range").agg(F.count("*").alias("_size"))
     # At most len(bounds) + 2 rows, so one task and a broadcast are bounded.
@@ -134,7 +144,7 @@ def assign_keys(
     df: DataFrame, key: str, order_by, start: int = 1, ranges: int | None = None
 ) -> DataFrame:
     """Surrogate key ``key``, dense from ``start`` in natural-key order, as the first column."""
-    ranked = global_rank(df, order_by, name=key, start=start, ranges=ranges)
+    ranked = global_rank(df, order_by, name=key, start=start, ranges=ranges, spread=True)
     return ranked.select(key, *[c for c in df.columns if c != key])
 
 

@@ -169,7 +169,11 @@ def customer_value_segments(star: Star) -> DataFrame:
     customers = star["dim_customer"].select("customer_key", "customer_id")
     base = cats.join(orders, "customer_key").join(customers, "customer_key")
     ranked = global_rank(
-        base, [Order("total_purchase", ascending=False), Order("customer_id")], name="_rank", with_total="_n"
+        base,
+        [Order("total_purchase", ascending=False), Order("customer_id")],
+        name="_rank",
+        with_total="_n",
+        at_most=star["dim_customer"].count(),
     )
     third = F.col("_rank") * 3
     tier = (

@@ -139,12 +139,18 @@ def customer_lifetime_value(star: Star, with_key: bool = False) -> DataFrame:
 
 
 def _ranked_customers(star: Star) -> DataFrame:
+    """Buying customers ranked by spend (ties to the lower id), with their count.
+
+    Buying customers are at most the customer dimension's rows, a count read
+    from the stored table, which decides whether one ordered range will do.
+    """
     clv = customer_lifetime_value(star, with_key=True)
     return global_rank(
         clv,
         [Order("total_purchase", ascending=False), Order("customer_id")],
         name="_rank",
         with_total="_n",
+        at_most=star["dim_customer"].count(),
     )
 
 
