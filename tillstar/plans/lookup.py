@@ -10,18 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.publish import new_run, publish, published_run
+from tillstar.sources.publish import build_once
 from tillstar.sources.schemas import STAR_SCHEMAS
 from tillstar.sources.writes import write_clustered
 
 
 def clustered_fact(spark: SparkSession, star: dict[str, DataFrame], layer: str) -> DataFrame:
     """The fact stored clustered by customer key (written once per layer)."""
-    run = published_run(spark, layer)
-    if run is None:
-        run = new_run(layer)
-        write_clustered(star["fact_retail"], f"{run}/fact_retail", "customer_key")
-        publish(spark, layer, run)
+    run = build_once(spark, layer, lambda r: write_clustered(star["fact_retail"], f"{r}/fact_retail", "customer_key"))
     return spark.read.schema(STAR_SCHEMAS["fact_retail"]).parquet(f"{run}/fact_retail")
 
 

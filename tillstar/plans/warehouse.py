@@ -20,7 +20,7 @@ from tillstar.operators.checks import check_rows
 from tillstar.operators.keys import assign_keys
 from tillstar.operators.lookup import resolve_key
 from tillstar.sources.intake import clean_source, ensure_intake, run_concurrently
-from tillstar.sources.publish import new_run, publish, published_run
+from tillstar.sources.publish import build_once
 from tillstar.sources.schemas import STAR_KEYS, STAR_SCHEMAS, STAR_TABLES
 from tillstar.sources.writes import load_if_empty
 
@@ -285,25 +285,21 @@ def ensure_star(
     a fresh run folder, checked (fact rows equal kept lines, every reference
     resolves, values and keys are valid), and published together.
     """
-    layer = star_dir(warehouse)
-    run = published_run(spark, layer)
-    if run is not None:
-        return run
-    intake = ensure_intake(spark, source_dir, warehouse)
-    source = clean_source(spark, intake)
-    run = new_run(layer)
-    # The source rule gate runs beside the build; both finish before publishing.
-    run_concurrently(
-        {"rules": lambda: require_clean(source), "build": lambda: build_star(spark, source, run, as_of)}
-    )
-    checks = star_integrity_checks(read_star(spark, run), source["order_items"])
-    failed = [r for r in checks.collect() if r["violations"] != 0]
-    if failed:
-        raise LoadBlocked(
-            "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
+    def load(run: str) -> None:
+        intake = ensure_intake(spark, source_dir, warehouse)
+        source = clean_source(spark, intake)
+        # The source rule gate runs beside the build; both finish before publishing.
+        run_concurrently(
+            {"rules": lambda: require_clean(source), "build": lambda: build_star(spark, source, run, as_of)}
         )
-    publish(spark, layer, run)
-    return run
+        checks = star_integrity_checks(read_star(spark, run), source["order_items"])
+        failed = [r for r in checks.collect() if r["violations"] != 0]
+        if failed:
+            raise LoadBlocked(
+                "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
+            )
+
+    return build_once(spark, star_dir(warehouse), load)
 
 
 def published_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.sources.publish import new_run, publish, published_run
+from tillstar.sources.publish import build_once
 from tillstar.sources.schemas import (
     MONEY_MAX,
     RAW_SCHEMAS,
@@ -245,14 +245,7 @@ def intake_dir(warehouse: str) -> str:
 
 def ensure_intake(spark: SparkSession, source_dir: str, warehouse: str) -> str:
     """Run the intake once per warehouse; return the published run folder."""
-    layer = intake_dir(warehouse)
-    run = published_run(spark, layer)
-    if run is not None:
-        return run
-    run = new_run(layer)
-    run_intake(spark, source_dir, run)
-    publish(spark, layer, run)
-    return run
+    return build_once(spark, intake_dir(warehouse), lambda run: run_intake(spark, source_dir, run))
 
 
 def flagged_table(spark: SparkSession, run: str, table: str) -> DataFrame:

@@ -11,7 +11,9 @@ with one writer.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -68,3 +70,29 @@ def publish(spark: SparkSession, layer_dir: str, run_dir: str, replace: bool = F
     marker.coalesce(1).write.mode(mode).parquet(f"{layer_dir}/{MARKER}")
     if not replace:
         _ONCE[(spark.sparkContext.applicationId, layer_dir)] = run_dir
+
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(layer_dir: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(layer_dir, threading.Lock())
+
+
+def build_once(spark: SparkSession, layer_dir: str, build: Callable[[str], None]) -> str:
+    """The layer's published run, building and publishing it first if there is none.
+
+    ``build`` writes the layer's tables into the run folder it is given and
+    raises to publish nothing. Jobs of one application building the same
+    layer wait for each other instead of racing.
+    """
+    with _lock(layer_dir):
+        run = published_run(spark, layer_dir)
+        if run is not None:
+            return run
+        run = new_run(layer_dir)
+        build(run)
+        publish(spark, layer_dir, run)
+        return run
