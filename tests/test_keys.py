@@ -64,6 +64,18 @@ def test_multi_range_equals_single_window(spark, many_ranges):
     assert {r["n"] for r in ranked.collect()} == {3000}
 
 
+def test_heavy_tie_is_ranked_exactly(spark, many_ranges):
+    # A third of the rows share one leading value.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 101).alias("v"),
+        (F.col("id") * 7 % 3001).alias("natural_id"),
+    )
+    ranked = global_rank(df, [Order("v", ascending=False), Order("natural_id")], name="r")
+    w = Window.orderBy(F.col("v").desc(), F.col("natural_id"))
+    brute = df.select("natural_id", F.row_number().over(w).alias("r"))
+    assert sorted(map(tuple, ranked.select("natural_id", "r").collect())) == sorted(map(tuple, brute.collect()))
+
+
 def test_start_offset_and_empty_input(spark):
     df = spark.range(5).select(F.col("id").alias("x"))
     assert sorted(r[0] for r in assign_keys(df, "k", ["x"], start=11).select("k").collect()) == list(range(11, 16))

@@ -1,12 +1,11 @@
-"""Global numbering without a single-partition window.
+"""Global numbering without a single-partition window over a large input.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. Here rows are split into ordered ranges whose boundaries come from an
-approximate quantile pass; each range is numbered on its own and shifted by
-the sizes of the ranges before it. The boundaries only balance the work: any
-boundaries give the same numbers, so the result does not depend on how the
-input is partitioned. The same pass counts the rows, and an input of at
-most ``SINGLE_RANGE_ROWS`` rows (a checked bound) is numbered in one range.
+task. An input of at most ``SINGLE_RANGE_ROWS`` rows (a counted bound) is
+numbered that way; a larger one is sorted by Spark's range partitioning on
+the whole sort key, checkpointed, and numbered per range with the sizes of
+the ranges before it added. Either way the numbers depend only on the data,
+never on how the input was partitioned.
 """
 
 from __future__ import annotations
@@ -36,61 +35,16 @@ def _sort_col(o: Order) -> Column:
     return F.col(o.column).asc_nulls_first() if o.ascending else F.col(o.column).desc_nulls_last()
 
 
-def _bucket_expr(value: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Index of the range holding ``value``: the number of bounds at or below it.
-
-    A balanced comparison tree, so each row does log2(ranges) comparisons.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(
-        value >= F.lit(bounds[mid - 1]), _bucket_expr(value, bounds, mid, hi)
-    ).otherwise(_bucket_expr(value, bounds, lo, mid - 1))
-
-
-# Inputs up to this many rows are numbered as one range: one sorted task of
-# bounded size is cheaper than computing and balancing ranges.
+# Inputs up to this many rows are numbered in one sorted task, which for a
+# bounded size is cheaper than a range-partitioned sort and a checkpoint.
 SINGLE_RANGE_ROWS = 1_000_000
 
 
-def range_bounds(df: DataFrame, order: Order, ranges: int | None = None) -> list[float]:
-    """Sorted range boundaries for ``order.column``; empty for a small input.
-
-    One aggregation gives the row count and approximate quantiles together.
-    """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if ranges <= 1:
-        return []
-    value = F.col(order.column).cast("double")
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(
-        F.count("*").alias("n"),
-        F.percentile_approx(value, probs, max(10_000, 4 * ranges)).alias("q"),
-    ).first()
-    if row["n"] <= SINGLE_RANGE_ROWS or not row["q"]:
-        return []
-    return sorted({q for q in row["q"] if q is not None})
-
-
-def range_index(order: Order, bounds: list[float]) -> Column:
-    """Monotone range index of ``order.column`` in sort order; rows that tie share a range."""
-    value = F.col(order.column).cast("double")
-    idx = F.coalesce(_bucket_expr(value, bounds, 0, len(bounds)), F.lit(0))
-    if order.ascending:
-        return idx
-    # Descending: larger values first; NULLs (index 0) last.
-    return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(F.lit(len(bounds)) - idx)
-
-
 def global_rank(
     df: DataFrame,
     order_by,
     name: str = "rank",
     start: int = 1,
-    ranges: int | None = None,
     with_total: str | None = None,
     at_most: int | None = None,
     spread: bool = False,
@@ -107,44 +61,58 @@ def global_rank(
     """
     orders = _order_list(order_by)
     sort = [_sort_col(o) for o in orders]
-    if at_most is not None and at_most <= SINGLE_RANGE_ROWS:
-        bounds = []
-    else:
-        bounds = range_bounds(df, orders[0], ranges)
-    if not bounds:
-        # At most SINGLE_RANGE_ROWS rows: one ordered task, optionally spread
-        # out again by the leading key so later stages run in parallel
-        # (adaptive execution merges the partitions back for small tables).
-        ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
-        if with_total:
-            ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
-        return ranked.repartition(orders[0].column) if spread else ranked
-    bucketed = df.withColumn("_range", range_index(orders[0], bounds))
-    sizes = bucketed.groupBy("_range").agg(F.count("*").alias("_size"))
-    # At most len(bounds) + 2 rows, so one task and a broadcast are bounded.
+    small = at_most is not None and at_most <= SINGLE_RANGE_ROWS
+    if not small and df.count() > SINGLE_RANGE_ROWS:
+        return _rank_by_ranges(df, sort, name, start, with_total)
+    # At most SINGLE_RANGE_ROWS rows: one ordered task, optionally spread
+    # out again by the leading key so later stages run in parallel
+    # (adaptive execution merges the partitions back for small tables).
+    ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
+    if with_total:
+        ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
+    return ranked.repartition(orders[0].column) if spread else ranked
+
+
+def _rank_by_ranges(df: DataFrame, sort: list[Column], name: str, start: int, with_total: str | None) -> DataFrame:
+    """Rank a large input by Spark's range partitioning on the whole sort key.
+
+    The range partitioner samples the full key, so even a value shared by a
+    third of the rows is split across ranges by the later sort columns. The
+    sorted rows are checkpointed (in the session's checkpoint folder), so
+    the per-range counts and the numbering see the same partitioning; each
+    row's rank is the sizes of the ranges before it plus its position in
+    its own range.
+    """
+    from tillstar.session import work_root
+
+    work_root(df.sparkSession)
+    ordered = (
+        df.orderBy(*sort)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sizes = ordered.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_pos").alias("_first"))
+    # One row per range (at most the shuffle partitions), so one task and a
+    # broadcast are bounded.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_range",
+        "_first",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy()).alias("_total"),
     )
-    within = Window.partitionBy("_range").orderBy(*sort)
-    ranked = bucketed.withColumn("_rn", F.row_number().over(within)).join(
-        F.broadcast(offsets), "_range"
-    )
-    ranked = ranked.withColumn(
-        name, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("long")
+    ranked = ordered.join(F.broadcast(offsets), "_range").withColumn(
+        name, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(start)).cast("long")
     )
     if with_total:
         ranked = ranked.withColumn(with_total, F.col("_total").cast("long"))
-    return ranked.drop("_range", "_rn", "_offset", "_total")
+    return ranked.drop("_range", "_pos", "_first", "_offset", "_total")
 
 
-def assign_keys(
-    df: DataFrame, key: str, order_by, start: int = 1, ranges: int | None = None
-) -> DataFrame:
+def assign_keys(df: DataFrame, key: str, order_by, start: int = 1) -> DataFrame:
     """Surrogate key ``key``, dense from ``start`` in natural-key order, as the first column."""
-    ranked = global_rank(df, order_by, name=key, start=start, ranges=ranges, spread=True)
+    ranked = global_rank(df, order_by, name=key, start=start, spread=True)
     return ranked.select(key, *[c for c in df.columns if c != key])
 
 

@@ -151,7 +151,9 @@ def flag_table(
     df = df.select(*cols, broken.alias("rules"))
     if table == "order_items":
         # Rank only among surviving lines: a quarantined first line must not
-        # hide a valid later line of the same product.
+        # hide a valid later line of the same product. Copies were already
+        # collapsed by the distinct (map-side), and the partitioning by order
+        # is reused, so this window adds a sort but no shuffle.
         first_line = Window.partitionBy(
             "order_id", "product_id", F.size("rules") == 0
         ).orderBy("line_no")

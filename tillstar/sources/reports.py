@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.labels import email_key
@@ -17,6 +17,7 @@ from tillstar.sources.intake import ensure_intake, intake_counts
 from tillstar.sources.intake import quarantine_by_rule as _quarantine_by_rule
 from tillstar.sources.schemas import RAW_TABLES, SOURCE_RULES
 from tillstar.sources.tables import read_table
+from tillstar.sources.writes import first_per_key
 
 
 def _intake_run(spark: SparkSession, source_dir: str) -> str:
@@ -105,13 +106,7 @@ def orders_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_items_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """First raw line per (order, product) by line number, with no validation."""
-    lines = read_table(spark, source_dir, "order_items")
-    w = Window.partitionBy("order_id", "product_id").orderBy("line_no")
-    return (
-        lines.withColumn("_n", F.row_number().over(w))
-        .filter("_n = 1")
-        .drop("_n")
-    )
+    return first_per_key(read_table(spark, source_dir, "order_items"), ["order_id", "product_id"], ["line_no"])
 
 
 def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

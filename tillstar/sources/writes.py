@@ -6,7 +6,7 @@ stored rows writes a new snapshot folder instead of the one it read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,17 +37,24 @@ def load_if_empty(df: DataFrame, location: str) -> bool:
     return True
 
 
-def first_per_key(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
-    """The first row of each key in ``order_by`` order; identical repeats count once."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_first", F.row_number().over(w)).filter("_first = 1").drop("_first")
+def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """The first row of each key by the ascending ``order_by`` columns.
+
+    A minimum of (order columns, other columns) per key: partial aggregation
+    reduces a key held by a great many rows, or by many copies of one row,
+    on the map side instead of sorting it in one task. Rows that tie on the
+    order columns must be identical copies for the choice to be fixed.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*order_by, *rest)).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
 def insert_if_absent(
     target: DataFrame,
     batch: DataFrame,
     keys: list[str],
-    order_by: list[Column | str],
+    order_by: list[str],
 ) -> DataFrame:
     """``target`` plus the batch rows whose key is neither stored nor earlier in the batch.
 
