@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,34 +62,64 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """Shared folder where jobs write intermediate and published tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). Only a
-    local-mode session without one gets a private folder, since there every
-    task runs on this machine; a cluster session without a shared
-    checkpoint folder is an error.
+    It is the cluster's checkpoint folder (``spark.checkpoint.dir``, or the
+    folder given to ``setCheckpointDir``). Only a local-mode session without
+    one uses a fixed folder under the machine's temporary directory, since
+    there every task runs on this machine; a cluster session without a
+    shared checkpoint folder is an error.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        # setCheckpointDir adds a per-application folder; the shared root is its parent.
+        return current.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master or ""
     if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tillstar-work-")
+        folder = os.path.join(tempfile.gettempdir(), "tillstar-work")
+        os.makedirs(folder, exist_ok=True)
         spark.sparkContext.setCheckpointDir(folder)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        return folder
     raise RuntimeError(
         "tillstar needs a shared folder: set spark.checkpoint.dir for the cluster"
     )
 
 
+def _code_digest() -> str:
+    """Digest of the library's own code, so a changed library never reuses old tables."""
+    global _CODE
+    if _CODE is None:
+        h = hashlib.sha1()
+        root = Path(__file__).resolve().parent
+        for path in sorted(root.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                h.update(str(path.relative_to(root)).encode())
+                h.update(path.read_bytes())
+        _CODE = h.hexdigest()
+    return _CODE
+
+
+_CODE: str | None = None
+
+
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder of the warehouse built from the raw extracts at ``source_dir``.
 
-    One source location maps to one warehouse, so every job over the same
-    extracts shares the clean source and the star loaded once.
+    One set of extracts maps to one warehouse, so every job over them shares
+    the clean source and the star loaded once. The folder name covers the
+    location, the extract files' names, sizes and times when they are on a
+    local file system, and the library's code.
     """
-    name = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    digest = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/warehouse-{digest}"
+    local = "://" not in source_dir
+    name = os.path.abspath(source_dir) if local else source_dir
+    h = hashlib.sha1(name.rstrip("/").encode("utf-8"))
+    if local and os.path.isdir(name):
+        for entry in sorted(os.scandir(name), key=lambda e: e.name):
+            if entry.is_file():
+                st = entry.stat()
+                h.update(f"{entry.name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    h.update(_code_digest().encode())
+    return f"{work_root(spark)}/warehouse-{h.hexdigest()[:16]}"

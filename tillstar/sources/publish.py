@@ -94,5 +94,12 @@ def build_once(spark: SparkSession, layer_dir: str, build: Callable[[str], None]
             return run
         run = new_run(layer_dir)
         build(run)
-        publish(spark, layer_dir, run)
+        try:
+            publish(spark, layer_dir, run)
+        except AnalysisException:
+            # Another application published this layer first; use its run.
+            other = published_run(spark, layer_dir)
+            if other is None:
+                raise
+            return other
         return run
