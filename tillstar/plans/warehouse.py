@@ -253,6 +253,7 @@ def build_star(
         "dim_customer": dim_customer(source["customer_accounts"]),
         "dim_product": dim_product(source["product"], source["category"], as_of),
     }
+
     def load(name: str) -> DataFrame:
         path = f"{run}/{name}"
         load_if_empty(dims[name].select(*STAR_SCHEMAS[name].fieldNames()), path)
