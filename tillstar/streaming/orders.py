@@ -190,3 +190,18 @@ def hourly_branch_revenue_stream(spark: SparkSession, source_dir: str, max_files
     root = _stream_root(spark, source_dir, "hourly_branch_revenue")
     run_hourly(spark, source_dir, root, clean(spark, source_dir), max_files)
     return spark.read.parquet(f"{root}/hourly").select(*HOURLY_COLUMNS)
+
+
+def late_lines_by_branch_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines the hourly stream recorded as late, per branch and day of their window.
+
+    Runs the hourly stream (once per warehouse) and summarises its late-line
+    sink: how many lines and how much revenue arrived too late to count.
+    """
+    hourly_branch_revenue_stream(spark, source_dir)
+    root = _stream_root(spark, source_dir, "hourly_branch_revenue")
+    late = spark.read.parquet(f"{root}/late")
+    return late.groupBy("branch_id", F.to_date("window_start").alias("day")).agg(
+        F.count("*").cast("long").alias("late_lines"),
+        F.sum("line_total").cast("decimal(20,2)").alias("late_revenue"),
+    )
