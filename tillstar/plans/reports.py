@@ -10,7 +10,7 @@ on the map side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.labels import full_name, quarter_label, week_label
@@ -230,8 +230,6 @@ def weekly_aov_trend(star: Star) -> DataFrame:
     One row per week present, so the window runs over a series as long as
     the calendar in weeks, never over fact rows.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy("year", "week")
     weekly = weekly_avg_order_value(star)
     prev = F.lag("avg_order_value").over(w)
@@ -288,8 +286,6 @@ def unsold_products(star: Star, branch_id: int | None = None) -> DataFrame:
 
 def unsold_summary(star: Star) -> DataFrame:
     """Unsold pairs per branch that has any, with the overall total on every row."""
-    from pyspark.sql import Window
-
     per_branch = unsold_products(star).groupBy("branch_id").agg(F.count("*").alias("unsold_pairs"))
     # One row per branch, so the total window is over the branch count only.
     return per_branch.select(
