@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,11 +50,11 @@ def fold(column: Column, residues: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % F.lit(residues)
 
 
-def held_out(column: str, residues: int, kept_out: int) -> Column:
-    """Whether a row belongs to the part that models never learn from; null ids are never learnt from."""
-    return F.coalesce(fold(F.col(column), residues) == F.lit(kept_out), F.lit(True))
+def in_fold(column: str, residues: int, wanted: int) -> Column:
+    """Whether the id's ``fold`` is ``wanted``; false for a null id."""
+    return F.coalesce(fold(F.col(column), residues) == F.lit(wanted), F.lit(False))
 
 
-def to_json(value) -> str:
-    """Compact JSON, for parameters that travel with a task."""
-    return json.dumps(value, separators=(",", ":"))
+def packed(df: DataFrame) -> Column:
+    """All columns of a row as one struct, so that added columns never clash with given names."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import settled, small_side, table
+from tillstar.llm.frames import packed, settled, small_side, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -106,7 +106,7 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", weights=WEI
     or half its smallest document if all are larger.
     """
     sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        packed(docs).alias("row"),
         F.col(source).cast("string").alias("source"),
         word_count(F.col(text)).alias("size"),
     )

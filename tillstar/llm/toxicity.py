@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import held_out, table
+from tillstar.llm.frames import fold, in_fold, packed, small_side, table
 from tillstar.llm.words import PUNCTUATION, Words, byte_blocks, runs, words
 
 FEATURES = 1 << 20
@@ -86,18 +86,14 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(weight)], ["index", "weight"])
 
 
-def train(examples: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights from ``examples`` (text, label 0 or 1; rows with a null label are left out).
+def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Weights from a bounded number of ``examples`` (text, label 0 or 1), fitted in one task.
 
-    Above ``fit_rows`` rows, an even share of the rows is taken, chosen by the
-    hash of the text. The order of learning is that hash as well, so that the
-    same rows give the same model.
+    The order of learning is the rows' hash, so that the same rows give the
+    same model.
     """
-    known = examples.where(F.col("label").isNotNull()).withColumn("place", F.xxhash64("text", "label"))
-    total = max(1, known.select("label").count())
-    part = F.pmod("place", F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, fit_rows / total)))
     rows = (
-        known.where(part)
+        examples.withColumn("place", F.xxhash64("text", "label"))
         .repartition(1)
         .sortWithinPartitions("place")
         .select("text", F.col("label").cast("int"))
@@ -128,20 +124,22 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "te
                 out[first : first + len(offsets) - 1] = total[rows[1:]] - total[rows[:-1]] + dense[FEATURES]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(out, -35, 35))))], ["row", "score"])
 
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
-    schema = packed.select("row").schema.add("score", "double")
-    return packed.mapInArrow(run, schema)
+    rows = docs.select(packed(docs).alias("row"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, rows.select("row").schema.add("score", "double"))
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the learning folds with their toxicity label."""
-    known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    return (
-        docs.where(~held_out("doc_id", FOLDS, TEST_FOLD))
-        .select("doc_id", "text")
-        .join(known, F.col("doc_id") == F.col("id"))
-        .select("text", "label")
+def labelled(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """(text, label) of the learning folds' labelled documents, about ``fit_rows`` at most.
+
+    Above that, an even share of the labels is taken, chosen by the hash of
+    the id, before any text is read. Rows without an id or label are left out.
+    """
+    known = labels.where(F.col("toxic").isNotNull() & (fold(F.col("doc_id"), FOLDS) != TEST_FOLD)).select(
+        F.col("doc_id").alias("id"), F.col("toxic").alias("label")
     )
+    share = min(1.0, fit_rows / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * share)))
+    return docs.select("doc_id", "text").join(small_side(chosen), F.col("doc_id") == F.col("id")).select("text", "label")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +148,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train(labelled(docs, table(spark, folder, "labels")))
     return score(docs.select("doc_id", "text"), model).select(
         F.col("row.doc_id").alias("doc_id"),
-        held_out("row.doc_id", FOLDS, TEST_FOLD).alias("held_out"),
+        in_fold("row.doc_id", FOLDS, TEST_FOLD).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
