@@ -121,8 +121,20 @@ def _estimate(a: Column, b: Column) -> Column:
     return shared * SKETCH >= F.size(union) * SHARED
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other column of ``rows`` (id, ...) for each side.
+
+    Only rows that some pair names take part in the shuffles.
+    """
+    named = small_side(settled(pairs.select(F.explode(F.array("a", "b")).alias("named")).distinct()))
+    own = rows.join(named, F.col("id") == F.col("named")).drop("named")
+    for side in ("a", "b"):
+        pairs = pairs.join(own.select(*[F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in own.columns]), side)
+    return pairs
+
+
+def _confirm(pairs: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b, text_a, text_b) whose full shingle sets are similar enough."""
 
     def run(batches):
         for batch in batches:
@@ -139,9 +151,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                 keep[i] = 100 * both >= SIMILARITY * (len(x) + len(y) - both)
             yield batch.filter(pa.array(keep)).select(["a", "b"])
 
-    a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -161,33 +171,25 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         "classes",
     )
     lists = postings(classes.where(F.col("id").isNotNull()))
-    shared_values = lists.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    lists = stored(lists.join(shared_values.select("value"), "value"), "lists")
-    ids = small_side(settled(lists.select("id").distinct()))
-    texts = stored(
-        docs.join(ids, F.col("doc_id") == F.col("id")).select("id", "text"),
-        "texts",
-    )
+    lengths = lists.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1)
+    lists = stored(lists.join(lengths, "value"), "lists")
     sketch = classes.select("id", "sketch")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        near = (
-            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-            .join(sketch.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-            .join(sketch.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .where(_estimate(F.col("sketch_a"), F.col("sketch_b")))
-            .select("a", "b")
-            .distinct()
-        )
-        return settled(_confirm(near, texts, size).distinct())
+        pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        sides = _both_sides(pairs, sketch)
+        near = settled(sides.where(_estimate(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b").distinct())
+        return settled(_confirm(_both_sides(near, texts), size).distinct())
 
     links = roots = None
     for turn in range(STAR_ROUNDS + 1):
         if roots is None:
             grouped = lists.withColumn("root", F.col("id"))
         else:
-            grouped = lists.join(roots, lists["id"] == roots["node"], "left").select(
+            # Lists of two are done; the others stay while they hold several groups.
+            long = lists.where(F.col("length") > 2)
+            grouped = long.join(roots, long["id"] == roots["node"], "left").select(
                 "value", "id", "n_shingles", F.coalesce("root", "id").alias("root")
             )
             open_lists = grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
