@@ -24,10 +24,13 @@ from tillstar.llm.frames import settled, small_side, stored, table
 from tillstar.llm.words import byte_blocks, mix64, shingle_sets, words
 
 SIMILARITY = 80  # per cent
-SKETCH = 64
-# Two sets at the least similarity share fewer of the 64 smallest values of
+SKETCH = 128
+# Two sets at the least similarity share fewer of the 128 smallest values of
 # their union than this with a chance below one in a million.
-SHARED = 34
+SHARED = 78
+# Inverted lists in which two documents must meet before they are compared.
+# Different sets with a similarity of 0.8 share four shingles or more.
+OVERLAP = 3
 BINS = 1 << 18
 STAR_ROUNDS = 3
 _U = np.uint64
@@ -72,7 +75,7 @@ def postings(classes: DataFrame) -> DataFrame:
     """Inverted lists (value, id, n_shingles) of the retained values that similar classes must share.
 
     Two similar sets share at least ``SHARED`` retained values, so they also
-    share one among the rarest ``SKETCH - SHARED + 1`` of each. Leaving out the
+    share ``OVERLAP`` among the rarest ``SKETCH - SHARED + OVERLAP`` of each. Leaving out the
     most frequent values keeps common phrases from making long lists. How
     frequent a value is comes from counts in a fixed number of bins.
     """
@@ -101,7 +104,7 @@ def postings(classes: DataFrame) -> DataFrame:
             place = np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)
             # A sketch that holds the whole set, and that of any similar set, must share 4 of 5 values.
             least = np.where(held * 100 <= SIMILARITY * SKETCH, -(-held * SIMILARITY // 100), held * SHARED // SKETCH)
-            keep = place < (held - least + 1)[row]
+            keep = place < (held - least + OVERLAP)[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[order][keep]), pa.array(batch.column(0).to_numpy()[row[keep]]), pa.array(n[row[keep]])],
                 ["value", "id", "n_shingles"],
@@ -177,7 +180,8 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        met = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("lists"))
+        pairs = settled(met.where(F.col("lists") >= OVERLAP).select("a", "b"))
         sides = _both_sides(pairs, sketch)
         near = settled(sides.where(_estimate(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b").distinct())
         return settled(_confirm(_both_sides(near, texts), size).distinct())
