@@ -139,17 +139,16 @@ def _both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def _confirm(pairs: DataFrame, size: int) -> DataFrame:
     """The pairs (a, b, text_a, text_b) whose full shingle sets are similar enough."""
 
+    def sets(column):
+        for _, data, offsets in byte_blocks(column):
+            hashes, rows = shingle_sets(words(data, offsets), size)
+            for i in range(len(rows) - 1):
+                yield hashes[rows[i] : rows[i + 1]]
+
     def run(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
-            sides = []
-            for column in (2, 3):
-                own = []
-                for _, data, offsets in byte_blocks(batch.column(column)):
-                    hashes, rows = shingle_sets(words(data, offsets), size)
-                    own += [hashes[rows[i] : rows[i + 1]] for i in range(len(rows) - 1)]
-                sides.append(own)
-            for i, (x, y) in enumerate(zip(*sides)):
+            for i, (x, y) in enumerate(zip(sets(batch.column(2)), sets(batch.column(3)))):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep[i] = 100 * both >= SIMILARITY * (len(x) + len(y) - both)
             yield batch.filter(pa.array(keep)).select(["a", "b"])
