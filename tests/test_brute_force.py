@@ -18,11 +18,13 @@ def star(spark):
 
 
 def test_forecast_equals_least_squares_line(star):
-    weekly = reports.weekly_avg_order_value(star).toPandas()
-    y = weekly["avg_order_value"].to_numpy()[-12:]
-    t = np.arange(len(weekly) - len(y) + 1, len(weekly) + 1, dtype=float)
-    slope, intercept = np.polyfit(t, y, 1)
-    got = insights.weekly_aov_forecast(star, horizon=4, history=12).toPandas()
+    fact = star["fact_retail"].select("order_id", "date_key", "line_total").toPandas()
+    day = fact["date_key"].map(lambda k: dt.datetime.strptime(str(k), "%Y%m%d").date())
+    fact["monday"] = day.map(lambda d: d - dt.timedelta(days=d.weekday()))
+    weekly = fact.groupby(["monday", "order_id"])["line_total"].sum().astype(float).groupby("monday").mean()
+    t = np.array([(d - weekly.index[0]).days / 7 for d in weekly.index])
+    slope, intercept = np.polyfit(t, weekly.to_numpy(), 1)
+    got = insights.weekly_aov_forecast(star, horizon=4).toPandas()
     expected = intercept + slope * (t[-1] + np.arange(1, 5))
     assert np.allclose(got["forecast_avg_order_value"].to_numpy(), expected, rtol=1e-9)
     last_key = star["fact_retail"].agg({"date_key": "max"}).first()[0]

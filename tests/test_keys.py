@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillstar.operators import keys
 from tillstar.operators.keys import Order, assign_keys, global_rank, tiles_from_rank
 
 
@@ -32,11 +31,6 @@ def test_first_tile_is_ceil_of_a_tenth():
         assert brute_ntile(n, 10).count(1) == math.ceil(n / 10)
 
 
-@pytest.fixture
-def many_ranges(monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_RANGE_ROWS", 10)
-
-
 def sparse_ids(spark, n: int, partitions: int):
     # Gapped, unordered ids, with one duplicate-heavy second column.
     return spark.range(0, n, numPartitions=partitions).select(
@@ -45,7 +39,7 @@ def sparse_ids(spark, n: int, partitions: int):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_keys_are_dense_ordered_and_partition_independent(spark, many_ranges, partitions):
+def test_keys_are_dense_ordered_and_partition_independent(spark, partitions):
     df = sparse_ids(spark, 5000, partitions)
     got = assign_keys(df, "k", ["natural_id"]).select("natural_id", "k").collect()
     expected = sorted(r["natural_id"] for r in df.collect())
@@ -53,7 +47,7 @@ def test_keys_are_dense_ordered_and_partition_independent(spark, many_ranges, pa
     assert [r["natural_id"] for r in sorted(got, key=lambda r: r["k"])] == expected
 
 
-def test_multi_range_equals_single_window(spark, many_ranges):
+def test_multi_range_equals_single_window(spark):
     df = sparse_ids(spark, 3000, 5).withColumn("v", (F.col("natural_id") % 17).cast("decimal(20,2)"))
     ranked = global_rank(
         df, [Order("v", ascending=False), Order("natural_id")], name="r", with_total="n"
@@ -64,7 +58,7 @@ def test_multi_range_equals_single_window(spark, many_ranges):
     assert {r["n"] for r in ranked.collect()} == {3000}
 
 
-def test_heavy_tie_is_ranked_exactly(spark, many_ranges):
+def test_heavy_tie_is_ranked_exactly(spark):
     # A third of the rows share one leading value.
     df = spark.range(0, 3000, numPartitions=6).select(
         F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 101).alias("v"),

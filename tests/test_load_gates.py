@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from tests.conftest import D, data_root
 from tillstar.plans import jobs
 from tillstar.plans.warehouse import LoadBlocked, require_clean, star_integrity_checks
+from tillstar.sources import publish
 from tillstar.sources.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 
 
@@ -70,3 +72,18 @@ def test_reports_reconcile_with_the_fact(spark, scale):
         for c in ("total_revenue", "category_monthly_revenue", "branch_revenue", "region_revenue", "rep_quarterly_revenue")
     }
     assert len(revenues) == 1
+
+
+def test_marker_folder_without_rows_is_unpublished(spark, scratch):
+    layer = f"{scratch}/layer"
+    os.makedirs(f"{layer}/{publish.MARKER}")
+    assert publish.published_run(spark, layer) is None
+    run = publish.build_once(spark, layer, lambda folder: None)
+    assert publish.published_run(spark, layer) == run
+
+
+def test_a_replacement_is_read_at_once(spark, scratch):
+    layer = f"{scratch}/layer"
+    for run in ("run-a", "run-b"):
+        publish.publish(spark, layer, f"{layer}/{run}", replace=True)
+        assert publish.published_run(spark, layer) == f"{layer}/{run}"

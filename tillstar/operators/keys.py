@@ -1,11 +1,10 @@
-"""Global numbering without a single-partition window over a large input.
+"""Global numbering without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. An input of at most ``SINGLE_RANGE_ROWS`` rows (a counted bound) is
-numbered that way; a larger one is sorted by Spark's range partitioning on
-the whole sort key, checkpointed, and numbered per range with the sizes of
-the ranges before it added. Either way the numbers depend only on the data,
-never on how the input was partitioned.
+task. Here rows are sorted by Spark's range partitioning on the whole sort
+key, checkpointed, and numbered per range with the sizes of the ranges before
+it added. The numbers depend only on the data, never on how the input was
+partitioned, and every input takes the same path whatever its size.
 """
 
 from __future__ import annotations
@@ -35,46 +34,11 @@ def _sort_col(o: Order) -> Column:
     return F.col(o.column).asc_nulls_first() if o.ascending else F.col(o.column).desc_nulls_last()
 
 
-# Inputs up to this many rows are numbered in one sorted task, which for a
-# bounded size is cheaper than a range-partitioned sort and a checkpoint.
-SINGLE_RANGE_ROWS = 1_000_000
-
-
-def global_rank(
-    df: DataFrame,
-    order_by,
-    name: str = "rank",
-    start: int = 1,
-    with_total: str | None = None,
-    at_most: int | None = None,
-    spread: bool = False,
-) -> DataFrame:
+def global_rank(df: DataFrame, order_by, name: str = "rank", start: int = 1, with_total: str | None = None) -> DataFrame:
     """Add ``name``: the row's position in ``order_by`` order, from ``start``.
 
     The order must be total (unique keys) for the numbers to be fixed.
     ``with_total`` also adds the total row count under that name.
-    ``at_most`` is a known upper bound on the row count (for example the
-    size of the dimension the rows come from); when it is within
-    ``SINGLE_RANGE_ROWS`` the counting pass is skipped. ``spread`` hashes a
-    single-range result back out by the leading key, for outputs that feed
-    large joins or writes.
-    """
-    orders = _order_list(order_by)
-    sort = [_sort_col(o) for o in orders]
-    small = at_most is not None and at_most <= SINGLE_RANGE_ROWS
-    if not small and df.count() > SINGLE_RANGE_ROWS:
-        return _rank_by_ranges(df, sort, name, start, with_total)
-    # At most SINGLE_RANGE_ROWS rows: one ordered task, optionally spread
-    # out again by the leading key so later stages run in parallel
-    # (adaptive execution merges the partitions back for small tables).
-    ranked = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort)) + F.lit(start - 1)).cast("long"))
-    if with_total:
-        ranked = ranked.withColumn(with_total, F.count("*").over(Window.partitionBy()).cast("long"))
-    return ranked.repartition(orders[0].column) if spread else ranked
-
-
-def _rank_by_ranges(df: DataFrame, sort: list[Column], name: str, start: int, with_total: str | None) -> DataFrame:
-    """Rank a large input by Spark's range partitioning on the whole sort key.
 
     The range partitioner samples the full key, so even a value shared by a
     third of the rows is split across ranges by the later sort columns. The
@@ -85,6 +49,7 @@ def _rank_by_ranges(df: DataFrame, sort: list[Column], name: str, start: int, wi
     """
     from tillstar.session import work_root
 
+    sort = [_sort_col(o) for o in _order_list(order_by)]
     work_root(df.sparkSession)
     ordered = (
         df.orderBy(*sort)
@@ -112,7 +77,7 @@ def _rank_by_ranges(df: DataFrame, sort: list[Column], name: str, start: int, wi
 
 def assign_keys(df: DataFrame, key: str, order_by, start: int = 1) -> DataFrame:
     """Surrogate key ``key``, dense from ``start`` in natural-key order, as the first column."""
-    ranked = global_rank(df, order_by, name=key, start=start, spread=True)
+    ranked = global_rank(df, order_by, name=key, start=start)
     return ranked.select(key, *[c for c in df.columns if c != key])
 
 

@@ -81,58 +81,35 @@ def approx_top_decile_threshold(star: Star) -> DataFrame:
     )
 
 
-def weekly_aov_forecast(star: Star, horizon: int = 4, history: int = 12) -> DataFrame:
-    """Average order value forecast for the ``horizon`` weeks after the last sale.
-
-    A least-squares line through the last ``history`` weeks of the weekly
-    series (week index against value), extended forward. Each forecast week
-    is labelled by the warehouse calendar rule: calendar year of its Monday
-    with its ISO week number. The series has one row per week, so its window
-    and regression are tiny whatever the size of the fact.
+def weekly_aov_forecast(star: Star, horizon: int = 4) -> DataFrame:
+    """Average order value forecast for the ``horizon`` weeks after that of the last sale.
+
+    A least-squares line through the means of all weeks with sales, placed by
+    the Monday they begin on and extended forward. Each forecast week is
+    labelled by the warehouse calendar rule: calendar year of its Monday with
+    its ISO week number.
     """
-    weekly = reports.weekly_avg_order_value(star)
-    indexed = weekly.withColumn("t", F.row_number().over(Window.orderBy("year", "week")))
-    last_t = F.max("t").over(Window.partitionBy())
-    recent = indexed.withColumn("_last", last_t).filter(F.col("t") > F.col("_last") - F.lit(history))
-    fit = recent.agg(
-        F.regr_slope("avg_order_value", "t").alias("slope"),
-        F.regr_intercept("avg_order_value", "t").alias("intercept"),
-        F.avg("avg_order_value").alias("mean"),
-        F.max("t").alias("last_t"),
-    )
-    last_day = star["fact_retail"].agg(F.max("date_key").alias("k")).select(
-        F.to_date(F.col("k").cast("string"), "yyyyMMdd").alias("last_day")
-    )
-    # Two one-row results stacked and folded into one row.
-    none = F.lit(None)
-    one = (
-        fit.select("slope", "intercept", "mean", "last_t", none.cast("date").alias("last_day"))
-        .unionByName(
-            last_day.select(
-                none.cast("double").alias("slope"),
-                none.cast("double").alias("intercept"),
-                none.cast("double").alias("mean"),
-                none.cast("int").alias("last_t"),
-                "last_day",
-            )
-        )
-        .agg(*[F.max(c).alias(c) for c in ("slope", "intercept", "mean", "last_t", "last_day")])
-    )
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    monday = F.date_trunc("week", F.col("last_day")).cast("date")
-    ahead = one.select("*", F.explode(steps).alias("weeks_ahead"))
-    start = F.date_add(monday, F.col("weeks_ahead") * 7)
-    estimate = F.when(
-        F.col("slope").isNotNull(),
-        F.col("intercept") + F.col("slope") * (F.col("last_t") + F.col("weeks_ahead")),
-    ).otherwise(F.col("mean"))
+    monday = F.date_trunc("week", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")).cast("date")
+    orders = star["fact_retail"].groupBy("order_id", "date_key").agg(F.sum("line_total").alias("total"))
+    weekly = orders.groupBy(monday.alias("monday")).agg((F.sum("total").cast("double") / F.count("*")).alias("value"))
+    place = F.datediff("monday", F.lit("1970-01-05").cast("date")) / F.lit(7)
+    fit = weekly.agg(
+        F.regr_slope("value", place).alias("slope"),
+        F.regr_intercept("value", place).alias("intercept"),
+        F.avg("value").alias("mean"),
+        F.max("monday").alias("last"),
+        F.max(place).alias("last_place"),
+    ).where(F.col("last").isNotNull())
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
+    start = F.date_add("last", F.col("weeks_ahead") * 7)
+    line = F.col("intercept") + F.col("slope") * (F.col("last_place") + F.col("weeks_ahead"))
     return ahead.select(
         F.col("weeks_ahead").cast("int"),
         start.alias("week_start"),
         F.year(start).cast("short").alias("year"),
         F.weekofyear(start).cast("short").alias("week"),
-        estimate.alias("forecast_avg_order_value"),
-    ).filter(F.col("week_start").isNotNull())
+        F.coalesce(line, "mean").alias("forecast_avg_order_value"),
+    )
 
 
 def customer_value_segments(star: Star) -> DataFrame:
@@ -173,7 +150,6 @@ def customer_value_segments(star: Star) -> DataFrame:
         [Order("total_purchase", ascending=False), Order("customer_id")],
         name="_rank",
         with_total="_n",
-        at_most=star["dim_customer"].count(),
     )
     third = F.col("_rank") * 3
     tier = (

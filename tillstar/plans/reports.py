@@ -150,7 +150,6 @@ def _ranked_customers(star: Star) -> DataFrame:
         [Order("total_purchase", ascending=False), Order("customer_id")],
         name="_rank",
         with_total="_n",
-        at_most=star["dim_customer"].count(),
     )
 
 

@@ -25,6 +25,7 @@ _MARKER_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("replaces", T.BooleanType()),
     ]
 )
 
@@ -44,10 +45,13 @@ def published_run(spark: SparkSession, layer_dir: str) -> str | None:
         return None
     if not rows:
         return None
-    latest = max(rows, key=lambda r: r["published_at"])
-    if len(rows) == 1:
-        _ONCE[(spark.sparkContext.applicationId, layer_dir)] = f"{layer_dir}/{rows[0]['run_id']}"
-    return f"{layer_dir}/{latest['run_id']}"
+    newer = [r for r in rows if r["replaces"]]
+    if newer:
+        return f"{layer_dir}/{max(newer, key=lambda r: r['published_at'])['run_id']}"
+    first = min(rows, key=lambda r: (r["published_at"], r["run_id"]))
+    run = f"{layer_dir}/{first['run_id']}"
+    _ONCE[(spark.sparkContext.applicationId, layer_dir)] = run
+    return run
 
 
 def new_run(layer_dir: str) -> str:
@@ -58,18 +62,15 @@ def new_run(layer_dir: str) -> str:
 def publish(spark: SparkSession, layer_dir: str, run_dir: str, replace: bool = False) -> None:
     """Make ``run_dir`` the layer's published run.
 
-    Without ``replace`` this fails when a run is already published. With it,
-    a newer marker row is added, and readers follow the newest one, so the
-    earlier version is replaced as a whole.
+    Without ``replace``, the first run ever published stays in force, so
+    that two applications publishing at once agree. With it, the newest
+    run replaces the earlier version as a whole. A marker folder left without
+    rows by a stopped job counts as unpublished.
     """
     run_id = run_dir.rstrip("/").rsplit("/", 1)[-1]
-    marker = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _MARKER_SCHEMA
-    )
-    mode = "append" if replace else "errorifexists"
-    marker.coalesce(1).write.mode(mode).parquet(f"{layer_dir}/{MARKER}")
-    if not replace:
-        _ONCE[(spark.sparkContext.applicationId, layer_dir)] = run_dir
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    marker = spark.createDataFrame([(run_id, now, replace)], _MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(f"{layer_dir}/{MARKER}")
 
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -94,12 +95,5 @@ def build_once(spark: SparkSession, layer_dir: str, build: Callable[[str], None]
             return run
         run = new_run(layer_dir)
         build(run)
-        try:
-            publish(spark, layer_dir, run)
-        except AnalysisException:
-            # Another application published this layer first; use its run.
-            other = published_run(spark, layer_dir)
-            if other is None:
-                raise
-            return other
-        return run
+        publish(spark, layer_dir, run)
+        return published_run(spark, layer_dir) or run

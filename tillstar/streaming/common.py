@@ -26,11 +26,14 @@ from tillstar.sources.schemas import RAW_SCHEMAS
 def stream_table(
     spark: SparkSession, landing_dir: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of one raw table's files in ``landing_dir``, with its fixed schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of one raw table in ``landing_dir``, with its fixed schema.
+
+    The table's files and folders of part files are named ``<table>*.parquet``.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{table}*.parquet")
 
 
 _LOG_SCHEMA = T.StructType(
