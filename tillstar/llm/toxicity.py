@@ -61,7 +61,8 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> tuple[n
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
     for _ in range(epochs):
-        for at, label in examples:
+        for own, label in examples:
+            at = np.append(own, FEATURES)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             rate = (np.sqrt(n[at] + error * error) - np.sqrt(n[at])) / ALPHA
@@ -80,8 +81,7 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in byte_blocks(batch.column(0)):
             found, rows = _distinct(list(features(words(data, offsets, PUNCTUATION))), len(offsets) - 1)
             for i in range(len(offsets) - 1):
-                own = np.append(found[rows[i] : rows[i + 1]], np.int32(FEATURES))
-                examples.append((own, int(labels[first + i])))
+                examples.append((found[rows[i] : rows[i + 1]], int(labels[first + i])))
     index, weight = fit(examples)
     yield pa.RecordBatch.from_arrays([pa.array(index), pa.array(weight)], ["index", "weight"])
 

@@ -89,6 +89,7 @@ def byte_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    pa.default_memory_pool().release_unused()  # Python workers live on between tasks
 
 
 def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> Words:
