@@ -1,9 +1,11 @@
 """Remove passages of 50 bytes or more that an earlier document also holds.
 
 Every 50-byte window has a mark: the least hash of the shorter strings in it.
-Equal windows have equal marks, and neighbouring windows mostly share theirs,
-so a small table of marks shows which parts of the corpus can repeat at all.
-Only there are windows compared, by their own hash.
+Equal windows have equal marks, and neighbouring windows mostly share theirs.
+Neighbours with one mark form a run, about one per 14 bytes of text. A small
+table of marks shows which runs can repeat at all, and equal runs are compared
+as one. Single windows are compared only between different runs with the same
+mark: where a passage begins, ends or has been edited.
 """
 
 from __future__ import annotations
@@ -63,24 +65,86 @@ def _repeated_marks(docs: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
 
 
-def repeated_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, places): where windows start that a document with a smaller id holds too."""
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(_repeated_marks(docs)))
+def _runs(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    """(run, mark, doc_id, edition, place, size) of neighbouring windows whose mark is set in ``marks``.
+
+    ``run`` is a hash of the whole run, ``size`` its number of windows and
+    ``edition`` tells apart texts that share an id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def run(batches):
         marks = np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            for first, data, offsets in byte_blocks(batch.column(1)):
+            for first, data, offsets in byte_blocks(batch.column(2)):
                 found, mark, row, place = _windows(data, offsets)
-                hit = marks[mark & _U(MARKS - 1)]
-                ids = batch.column(0).take(pa.array(first + row[hit]))
-                yield pa.RecordBatch.from_arrays([pa.array(found[hit].view(np.int64)), ids, pa.array(place[hit])], ["window", "doc_id", "place"])
+                start = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]))[: len(mark)])
+                if not len(start):
+                    continue
+                size = np.diff(np.append(start, len(mark)))
+                within = np.arange(len(mark)) - np.repeat(start, size)
+                hashes = np.add.reduceat(mix64(found + within.astype(_U) * _U(_BASE)), start)
+                hit = marks[mark[start] & _U(MARKS - 1)]
+                start = start[hit]
+                at = pa.array(first + row[start])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[hit].view(np.int64)),
+                        pa.array(mark[start].view(np.int64)),
+                        batch.column(0).take(at),
+                        batch.column(1).take(at),
+                        pa.array(place[start].astype(np.int32)),
+                        pa.array(size[hit].astype(np.int32)),
+                    ],
+                    ["run", "mark", "doc_id", "edition", "place", "size"],
+                )
+
+    return docs.select("doc_id", "edition", "text").mapInArrow(run, "run long, mark long, doc_id long, edition long, place int, size int")
+
+
+def _listed_windows(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """(window, doc_id, edition, place) of every window in the ``listed`` runs (doc_id, edition, place, size)."""
+    asked = listed.groupBy(F.col("doc_id").alias("of"), F.col("edition").alias("in")).agg(F.collect_list(F.struct("place", "size")).alias("runs"))
 
-    windows = docs.mapInArrow(run, "window long, doc_id long, place long")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    later = windows.join(first, "window").where(F.col("doc_id") > F.col("low"))
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    def run(batches):
+        for batch in batches:
+            for first, data, offsets in byte_blocks(batch.column(2)):
+                found, _, row, place = _windows(data, offsets)
+                begins = np.searchsorted(row, np.arange(len(offsets) - 1))
+                runs = batch.column(3).slice(first, len(offsets) - 1)
+                flat = runs.flatten()
+                start = np.repeat(begins, runs.value_lengths().to_numpy()) + flat.field(0).to_numpy()
+                size = flat.field(1).to_numpy()
+                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+                ids = pa.array(first + row[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[at].view(np.int64)), batch.column(0).take(ids), batch.column(1).take(ids), pa.array(place[at].astype(np.int32))],
+                    ["window", "doc_id", "edition", "place"],
+                )
+
+    joined = docs.join(asked, (F.col("doc_id") == F.col("of")) & (F.col("edition") == F.col("in")))
+    return joined.select("doc_id", "edition", "text", "runs").mapInArrow(run, "window long, doc_id long, edition long, place int")
+
+
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """(doc_id, edition, places): where windows start that a document with a smaller id holds too.
+
+    ``docs`` has doc_id, edition and text; ``places`` are (place, size), a
+    number of windows in a row.
+    """
+    runs = stored(_runs(docs, _repeated_marks(docs.select("doc_id", "text"))), "runs")
+    classes = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("mark").alias("mark"))
+    classes = stored(classes, "run-classes")
+    # Marks of different runs that start in different documents: windows of a run's first document may have appeared before.
+    mixed = classes.groupBy("mark").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("mark", F.lit(True).alias("mixed"))
+    useful = classes.join(mixed, "mark", "left").where(F.col("mixed") | (F.col("first") < F.col("last"))).select("run", "first", "mixed")
+    met = runs.drop("mark").join(useful, "run").where((F.col("doc_id") > F.col("first")) | F.col("mixed"))
+    met = stored(met.select("doc_id", "edition", "place", "size", (F.col("doc_id") > F.col("first")).alias("again")), "run-places")
+    windows = stored(_listed_windows(docs, met.where(~F.col("again"))), "windows")
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    single = windows.join(earliest, "window").where(F.col("doc_id") > F.col("low")).select("doc_id", "edition", "place", F.lit(1).alias("size"))
+    found = met.where("again").select("doc_id", "edition", "place", "size").unionByName(single)
+    return found.groupBy("doc_id", "edition").agg(F.collect_list(F.struct("place", "size")).alias("places"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -90,19 +154,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller id. Null texts are empty. Rows without an id stay whole and are no
     one's source; rows that share an id are not compared with each other.
     """
-    places = stored(repeated_places(docs.select("doc_id", "text")), "repeats").withColumnRenamed("doc_id", "of")
+    edition = F.xxhash64("text")
+    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), edition.alias("edition"), "text")
+    places = stored(repeated_places(known), "repeats").select(F.col("doc_id").alias("of"), F.col("edition").alias("in"), "places")
 
     def run(batches):
         for batch in batches:
             kept, sizes, spans = [], [], []
             for text, at in zip(batch.column(1).to_pylist(), batch.column(2)):
                 data = np.frombuffer((text or "").encode(), np.uint8)
-                edges = np.zeros(len(data) + LENGTH + 1, np.int64)
+                edges = np.zeros(len(data) + 1, np.int64)
                 if at.is_valid:
-                    start = at.values.to_numpy()
-                    start = start[start + LENGTH <= len(data)]
-                    edges[start] += 1
-                    edges[start + LENGTH] -= 1
+                    start, size = (at.values.field(k).to_numpy() for k in (0, 1))
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + size + LENGTH - 1, -1)
                 gone = np.cumsum(edges)[: len(data)] > 0
                 kept.append(data[~gone].tobytes())
                 sizes.append(len(data))
@@ -111,7 +176,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, pa.int64())], ["row", "kept", "n_bytes", "n_spans"]
             )
 
-    joined = docs.select(packed(docs).alias("row"), "doc_id", "text").join(places, F.col("doc_id") == F.col("of"), "left").select("row", "text", "places")
+    rows = docs.select(packed(docs).alias("row"), "doc_id", "text", edition.alias("edition"))
+    joined = rows.join(places, (F.col("doc_id") == F.col("of")) & (F.col("edition") == F.col("in")), "left").select("row", "text", "places")
     schema = joined.select("row").schema.add("kept", "binary").add("n_bytes", "long").add("n_spans", "long")
     return joined.mapInArrow(run, schema)
 
