@@ -44,20 +44,22 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _repeated_marks(docs: DataFrame) -> np.ndarray:
-    """A table of ``MARKS`` bits, set where several documents may share a mark."""
+    """A table of ``MARKS`` bits, set where several documents may share a mark.
+
+    Half of a mark's bits are counted; marks that agree in them only let a few
+    more runs through.
+    """
 
     def run(batches):
         for batch in batches:
-            ids = batch.column(0)
-            for first, data, offsets in byte_blocks(batch.column(1)):
+            for _, data, offsets in byte_blocks(batch.column(0)):
                 _, mark, row, _ = _windows(data, offsets)
                 new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]))[: len(mark)])
-                yield pa.RecordBatch.from_arrays([pa.array(mark[new].view(np.int64)), ids.take(pa.array(first + row[new]))], ["mark", "doc_id"])
+                once = np.unique(row[new].astype(_U) << _U(32) | mark[new] & _U(0xFFFFFFFF))  # per document
+                yield pa.RecordBatch.from_arrays([pa.array(once.astype(np.uint32).view(np.int32))], ["mark"])
 
     bit = F.col("mark").bitwiseAND(F.lit(MARKS - 1))
-    several = (
-        docs.mapInArrow(run, "mark long, doc_id long").groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    )
+    several = docs.select("text").mapInArrow(run, "mark int").groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
     words = several.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
     found = words.toArrow()  # MARKS / 64 rows at most
     out = np.zeros(MARKS // 64, np.int64)
@@ -68,8 +70,8 @@ def _repeated_marks(docs: DataFrame) -> np.ndarray:
 def _runs(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     """(run, mark, doc_id, edition, place, size) of neighbouring windows whose mark is set in ``marks``.
 
-    ``run`` is a hash of the whole run, ``size`` its number of windows and
-    ``edition`` tells apart texts that share an id.
+    ``run`` is a hash of the whole run, ``mark`` 40 bits of its mark, ``size``
+    its number of windows, and ``edition`` tells apart texts that share an id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
@@ -90,7 +92,7 @@ def _runs(docs: DataFrame, marks: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes[hit].view(np.int64)),
-                        pa.array(mark[start].view(np.int64)),
+                        pa.array((mark[start] >> _U(24)).view(np.int64)),
                         batch.column(0).take(at),
                         batch.column(1).take(at),
                         pa.array(place[start].astype(np.int32)),
@@ -132,9 +134,8 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id, edition and text; ``places`` are (place, size), a
     number of windows in a row.
     """
-    runs = stored(_runs(docs, _repeated_marks(docs.select("doc_id", "text"))), "runs")
+    runs = stored(_runs(docs, _repeated_marks(docs)), "runs")
     classes = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("mark").alias("mark"))
-    classes = stored(classes, "run-classes")
     # Marks of different runs that start in different documents: windows of a run's first document may have appeared before.
     mixed = classes.groupBy("mark").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("mark", F.lit(True).alias("mixed"))
     useful = classes.join(mixed, "mark", "left").where(F.col("mixed") | (F.col("first") < F.col("last"))).select("run", "first", "mixed")
@@ -154,7 +155,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller id. Null texts are empty. Rows without an id stay whole and are no
     one's source; rows that share an id are not compared with each other.
     """
-    edition = F.xxhash64("text")
+    edition = F.coalesce(F.crc32("text"), F.lit(0))
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), edition.alias("edition"), "text")
     places = stored(repeated_places(known), "repeats").select(F.col("doc_id").alias("of"), F.col("edition").alias("in"), "places")
 
