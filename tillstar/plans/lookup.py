@@ -17,7 +17,7 @@ from tillstar.sources.writes import write_clustered
 
 def clustered_fact(spark: SparkSession, star: dict[str, DataFrame], layer: str) -> DataFrame:
     """The fact stored clustered by customer key (written once per layer)."""
-    run = build_once(spark, layer, lambda r: write_clustered(star["fact_retail"], f"{r}/fact_retail", "customer_key"))
+    run = build_once(spark, layer, lambda r: write_clustered(star["fact_retail"], f"{r}/fact_retail", "customer_key", "fact_key"))
     return spark.read.schema(STAR_SCHEMAS["fact_retail"]).parquet(f"{run}/fact_retail")
 
 

@@ -26,10 +26,15 @@ def read_table(
     """Read a raw table with its fixed schema, optionally only some columns.
 
     The schema is given, never inferred, so a file that drifted fails here
-    instead of downstream. Selecting columns prunes the Parquet scan.
+    instead of downstream: a missing or retyped column raises a ValueError
+    with its name. Selecting columns prunes the Parquet scan.
     """
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(location, name))
+    schema, path = RAW_SCHEMAS[name], table_path(location, name)
+    held = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    drifted = [f"{f.name} ({f.dataType.simpleString()})" for f in schema if held.get(f.name) != f.dataType]
+    if drifted:
+        raise ValueError(f"table {name} lacks the columns {', '.join(drifted)}")
+    df = spark.read.schema(schema).parquet(path)
     if columns is not None:
         df = df.select(*columns)
     return df

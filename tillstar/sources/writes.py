@@ -66,18 +66,19 @@ def insert_if_absent(
     return target.unionByName(fresh.select(*target.columns))
 
 
-def write_clustered(df: DataFrame, location: str, by: str, files: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``by``.
+def write_clustered(df: DataFrame, location: str, by: str, then: str, files: int | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted by ``by``, and by ``then`` among equal values.
 
     Each file then holds one contiguous range of ``by``, so the Parquet
     min/max statistics let a filter on ``by`` skip every other file and row
-    group.
+    group. A value that holds a large share of the rows is split over several
+    files by ``then``.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        df.repartitionByRange(n, F.col(by))
-        .sortWithinPartitions(by)
+        df.repartitionByRange(n, by, then)
+        .sortWithinPartitions(by, then)
         .write.mode("errorifexists")
         .parquet(location)
     )

@@ -45,6 +45,10 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
+# Files that one batch of a stream job takes, which bounds its size.
+FILES_PER_BATCH = 1000
+
+
 class BatchLog:
     """Commit log of a ``foreachBatch`` job whose outputs live under ``root``."""
 

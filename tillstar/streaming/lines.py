@@ -20,7 +20,7 @@ from tillstar.operators.keys import assign_keys
 from tillstar.plans.warehouse import resolve_line_keys
 from tillstar.sources.intake import KEPT, QUARANTINED, flag_table
 from tillstar.sources.schemas import MONEY, RAW_SCHEMAS
-from tillstar.streaming.common import BatchLog, run_available, stream_table
+from tillstar.streaming.common import FILES_PER_BATCH, BatchLog, run_available, stream_table
 
 FACT_SCHEMA = T.StructType(
     [
@@ -121,7 +121,7 @@ class LineIngest:
         )
 
 
-def order_lines_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
+def order_lines_stream_ingest(spark: SparkSession, source_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """The fact built by streaming every order line once."""
     from tillstar.plans.warehouse import published_star
     from tillstar.session import warehouse_dir

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tillstar.functions.money import line_total
 from tillstar.sources.schemas import MONEY, RAW_SCHEMAS
-from tillstar.streaming.common import run_available, stream_table
+from tillstar.streaming.common import FILES_PER_BATCH, run_available, stream_table
 
 
 def dedup_orders(stream: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{warehouse_dir(spark, source_dir)}/streams/{name}"
 
 
-def orders_stream_dedup(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
+def orders_stream_dedup(spark: SparkSession, source_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the order headers once through de-duplication; the orders table after it."""
     root = _stream_root(spark, source_dir, "orders_dedup")
     run_available(start_orders_dedup(spark, source_dir, root, max_files))
@@ -183,7 +183,7 @@ def run_hourly(spark: SparkSession, landing_dir: str, root: str, source: dict[st
     run_available(late)
 
 
-def hourly_branch_revenue_stream(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
+def hourly_branch_revenue_stream(spark: SparkSession, source_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Final hourly revenue per branch after streaming all order headers."""
     from tillstar.plans.warehouse import clean
 

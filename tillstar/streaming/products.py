@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.updates import update_by_key
 from tillstar.plans.scd2 import DIM_COLUMNS, latest_changes, merge
 from tillstar.sources.schemas import RAW_SCHEMAS, STAR_SCHEMAS
-from tillstar.streaming.common import BatchLog, run_available, stream_table
+from tillstar.streaming.common import FILES_PER_BATCH, BatchLog, run_available, stream_table
 
 
 class ProductMerge:
@@ -76,7 +76,7 @@ class ProductMerge:
         )
 
 
-def product_changes_stream_merge(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
+def product_changes_stream_merge(spark: SparkSession, source_dir: str, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """The product dimension after merging the whole change feed as it arrives."""
     from tillstar.plans.warehouse import clean, published_star
     from tillstar.session import warehouse_dir
