@@ -2,21 +2,23 @@
 
 One hash function orders all shingles; a document's sketch is its k smallest
 values. Two documents whose sets have a Jaccard similarity of 0.8 share most
-of their sketches, so inverted lists of the retained values bring them
-together. The sketch of their union then estimates the similarity, and the
-full sets confirm it.
+of their sketches, and four shared values in a row somewhere. Inverted lists
+of such runs bring them together. The sketch of their union then estimates the
+similarity, and the full sets confirm it.
 
 Large groups need no comparison of all pairs. Documents with equal sets are
-one class from the start. In each round every inverted list compares its
-classes with one of them only; a last step compares what then still lies in
-different groups.
+one class from the start. Every inverted list first compares its classes with
+one of them only. What then still lies in different groups is compared in
+full, where the parity bits of two sets leave room for the similarity.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import components
@@ -28,16 +30,21 @@ SKETCH = 128
 # Two sets at the least similarity share fewer of the 128 smallest values of
 # their union than this with a chance below one in a million.
 SHARED = 78
-# Inverted lists in which two documents must meet before they are compared.
-# Different sets with a similarity of 0.8 share four shingles or more.
-OVERLAP = 3
-BINS = 1 << 18
-STAR_ROUNDS = 3
+# Of u values, a fifth of which is not shared, four in a row are shared if u is
+# 16 or more, and two if it is 5 or more. Sets with a smaller union are equal.
+# Sets above the sketch's size miss a common run with a chance of 1 in 30,000.
+RUN, SHORT_RUN = 4, 2
+SHORT_SET = 15
+PARITY = [f"parity{k}" for k in range(8)]
 _U = np.uint64
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, key1, key2, sketch) of every row; the keys stand for the whole set."""
+    """(doc_id, n_shingles, key1, key2, parity0..7, sketch) of every row.
+
+    The keys stand for the whole set. The parity bits tell whether an odd
+    number of the set's values falls in each of 512 bins.
+    """
 
     def run(batches):
         for batch in batches:
@@ -45,76 +52,58 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             for first, data, offsets in byte_blocks(batch.column(1)):
                 n = len(offsets) - 1
                 hashes, rows = shingle_sets(words(data, offsets), size)
-                row = np.repeat(np.arange(n), np.diff(rows))
-                order = np.lexsort((hashes, row))
-                hashes, place = hashes[order], np.arange(len(row)) - rows[row]
-                keep = place < SKETCH
-                full = np.flatnonzero(np.diff(rows))
-                keys = np.zeros((2, n), _U)
+                held = np.diff(rows)
+                place = np.arange(len(hashes)) - np.repeat(rows[:-1], held)
+                full = np.flatnonzero(held)
+                numbers = np.zeros((2 + len(PARITY), n), _U)
                 if len(full):
-                    keys[0, full] = np.add.reduceat(mix64(hashes), rows[full])
-                    keys[1, full] = np.bitwise_xor.reduceat(mix64(hashes ^ _U(0x5851F42D4C957F2D)), rows[full])
-                kept = np.append(0, np.cumsum(np.minimum(np.diff(rows), SKETCH))).astype(np.int32)
+                    starts = rows[full]
+                    numbers[0, full] = np.add.reduceat(mix64(hashes), starts)
+                    numbers[1, full] = np.bitwise_xor.reduceat(mix64(hashes ^ _U(0x5851F42D4C957F2D)), starts)
+                    bit, part = _U(1) << (hashes & _U(63)), hashes >> _U(6) & _U(7)
+                    for k in range(len(PARITY)):
+                        numbers[2 + k, full] = np.bitwise_xor.reduceat(np.where(part == k, bit, _U(0)), starts)
+                kept = np.append(0, np.cumsum(np.minimum(held, SKETCH))).astype(np.int32)
+                sketch = pa.ListArray.from_arrays(pa.array(kept), pa.array(hashes[place < SKETCH].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids[first : first + n],
-                        pa.array(np.diff(rows)),
-                        pa.array(keys[0].view(np.int64)),
-                        pa.array(keys[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(kept), pa.array(hashes[keep].view(np.int64))),
-                    ],
-                    ["doc_id", "n_shingles", "key1", "key2", "sketch"],
+                    [ids[first : first + n], pa.array(held), *[pa.array(x.view(np.int64)) for x in numbers], sketch],
+                    ["doc_id", "n_shingles", "key1", "key2", *PARITY, "sketch"],
                 )
 
+    parity = ", ".join(f"{c} long" for c in PARITY)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key1 long, key2 long, sketch array<long>"
+        run, f"doc_id long, n_shingles long, key1 long, key2 long, {parity}, sketch array<long>"
     )
 
 
 def postings(classes: DataFrame) -> DataFrame:
-    """Inverted lists (value, id, n_shingles) of the retained values that similar classes must share.
-
-    Two similar sets share at least ``SHARED`` retained values, so they also
-    share ``OVERLAP`` among the rarest ``SKETCH - SHARED + OVERLAP`` of each. Leaving out the
-    most frequent values keeps common phrases from making long lists. How
-    frequent a value is comes from counts in a fixed number of bins.
-    """
-
-    def count(batches):
-        total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy() & (BINS - 1), minlength=BINS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
-
-    frequency = np.zeros(BINS, np.int64)
-    counted = classes.select("sketch").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n"))
-    for position, n in counted.collect():  # BINS rows at most
-        frequency[position] = n
-    shared = classes.sparkSession.sparkContext.broadcast(frequency)
+    """Inverted lists (run, id) of the neighbouring values in the sketches of ``classes`` (id, n_shingles, sketch)."""
 
     def run(batches):
         for batch in batches:
-            n = batch.column(1).to_numpy()
-            lists = batch.column(2)
-            values = lists.flatten().to_numpy()
-            held = np.diff(np.append(0, np.cumsum(lists.value_lengths().to_numpy())))
-            row = np.repeat(np.arange(len(n)), held)
-            order = np.lexsort((values, shared.value[values & (BINS - 1)], row))
-            place = np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)
-            # A sketch that holds the whole set, and that of any similar set, must share 4 of 5 values.
-            least = np.where(held * 100 <= SIMILARITY * SKETCH, -(-held * SIMILARITY // 100), held * SHARED // SKETCH)
-            keep = place < (held - least + OVERLAP)[row]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[order][keep]), pa.array(batch.column(0).to_numpy()[row[keep]]), pa.array(n[row[keep]])],
-                ["value", "id", "n_shingles"],
-            )
+            ids, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            values = batch.column(2).flatten().to_numpy().view(_U)
+            row = np.repeat(np.arange(len(n)), batch.column(2).value_lengths().to_numpy())
+            # Hashes order the values as unsigned numbers, as the sketches hold them.
+            for length, takes_part in ((SHORT_RUN, n <= SHORT_SET), (RUN, n * 100 >= (SHORT_SET + 1) * SIMILARITY)):
+                count = max(0, len(values) - length + 1)
+                keys = np.full(count, length, _U)
+                for k in range(length):
+                    keys = mix64(keys * _U(0x2545F4914F6CDD1D) + values[k : k + count])
+                keep = (row[:count] == row[length - 1 :][:count]) & takes_part[row[:count]]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(ids[row[:count][keep]])], ["run", "id"])
 
-    return classes.select("id", "n_shingles", "sketch").mapInArrow(run, "value long, id long, n_shingles long")
+    return classes.select("id", "n_shingles", "sketch").mapInArrow(run, "run long, id long")
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY
+def _may_match(a: str, b: str) -> Column:
+    """Whether sizes and parity bits of two rows, given as column prefixes, allow the least similarity.
+
+    Every bin with different parity holds a value that only one set has.
+    """
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in PARITY])
+    return (F.least(x, y) * 100 >= F.greatest(x, y) * SIMILARITY) & (differ * (100 + SIMILARITY) <= (x + y) * (100 - SIMILARITY))
 
 
 def _estimate(a: Column, b: Column) -> Column:
@@ -167,51 +156,42 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     held = stored(sketches(docs, size), "sketches")
     some = held.where(F.col("n_shingles") > 0)
+    traits = ["n_shingles", *PARITY]
     classes = stored(
-        some.groupBy("key1", "key2")
-        .agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")),
-        "classes",
+        some.groupBy("key1", "key2").agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in traits]), "classes"
+    )
+    known = classes.where(F.col("id").isNotNull()).select("id", *traits)
+    firsts = small_side(known.select("id"))
+    sketch = held.join(firsts, F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+
+    # A document is on about 125 lists, so even a list of all documents is a small part of the rows.
+    members = Window.partitionBy("run")
+    centre = F.first("id").over(members.orderBy(F.xxhash64("id"), "id"))
+    lists = stored(
+        postings(sketch).select("run", "id", centre.alias("centre"), F.count("*").over(members).alias("length")).where("length > 1").drop("length"),
+        "lists",
     )
-    lists = postings(classes.where(F.col("id").isNotNull()))
-    lengths = lists.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    lists = stored(lists.join(lengths, "value"), "lists")
-    sketch = classes.select("id", "sketch")
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        met = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("lists"))
-        pairs = settled(met.where(F.col("lists") >= OVERLAP).select("a", "b"))
-        sides = _both_sides(pairs, sketch)
+        sides = _both_sides(pairs, sketch.drop("n_shingles"))
         near = settled(sides.where(_estimate(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b").distinct())
         return settled(_confirm(_both_sides(near, texts), size).distinct())
 
-    links = roots = None
-    for turn in range(STAR_ROUNDS + 1):
-        if roots is None:
-            grouped = lists.withColumn("root", F.col("id"))
-        else:
-            # Lists of two are done; the others stay while they hold several groups.
-            long = lists.where(F.col("length") > 2)
-            grouped = long.join(roots, long["id"] == roots["node"], "left").select(
-                "value", "id", "n_shingles", F.coalesce("root", "id").alias("root")
-            )
-            open_lists = grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            grouped = settled(grouped.join(open_lists.select("value"), "value"))
-        if turn < STAR_ROUNDS:
-            order = F.xxhash64("id", F.lit(turn))
-            centre = grouped.groupBy("value").agg(F.min_by(F.struct("id", "n_shingles", "root"), order).alias("centre"))
-            pairs = grouped.join(centre, "value").where(
-                (F.col("root") != F.col("centre.root")) & _sizes_fit(F.col("n_shingles"), F.col("centre.n_shingles"))
-            ).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-        else:
-            x, y = grouped.alias("x"), grouped.alias("y")
-            pairs = x.join(y, "value").where(
-                (F.col("x.root") < F.col("y.root")) & _sizes_fit(F.col("x.n_shingles"), F.col("y.n_shingles"))
-            ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        found = linked(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-    return _labelled(held, classes, roots)
+    met = lists.where(F.col("id") != F.col("centre")).select("id", "centre").distinct()
+    x, y = known.alias("x"), known.alias("y")
+    stars = met.join(x, met["id"] == F.col("x.id")).join(y, (F.col("centre") == F.col("y.id")) & _may_match("x", "y"))
+    links = linked(settled(stars.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))))
+    roots = components(links)
+
+    rooted = known.join(roots, F.col("id") == F.col("node"), "left").select(*known.columns, F.coalesce("root", "id").alias("root"))
+    grouped = lists.select("run", "id").join(rooted, "id")
+    several = grouped.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("run")
+    apart = stored(grouped.join(several, "run"), "open-lists")
+    x, y = apart.alias("x"), apart.alias("y")
+    rest = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") < F.col("y.root")) & _may_match("x", "y"))
+    more = linked(settled(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
+    return _labelled(held, classes, components(links.unionByName(more)))
 
 
 def _labelled(held: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
