@@ -161,15 +161,14 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
         some.groupBy("key1", "key2").agg(F.min("doc_id").alias("id"), *[F.any_value(c).alias(c) for c in traits]), "classes"
     )
     known = classes.where(F.col("id").isNotNull()).select("id", *traits)
-    firsts = small_side(known.select("id"))
-    sketch = held.join(firsts, F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
+    sketch = some.select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
     # A document is on about 125 lists, so even a list of all documents is a small part of the rows.
     members = Window.partitionBy("run")
     centre = F.first("id").over(members.orderBy(F.xxhash64("id"), "id"))
     lists = stored(
-        postings(sketch).select("run", "id", centre.alias("centre"), F.count("*").over(members).alias("length")).where("length > 1").drop("length"),
+        postings(sketch.join(small_side(known.select("id")), "id", "left_semi")).select("run", "id", centre.alias("centre"), F.count("*").over(members).alias("length")).where("length > 1").drop("length"),
         "lists",
     )
 
