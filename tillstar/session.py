@@ -5,9 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every tillstar job assumes: adaptive execution (runtime join choice,
 # partition coalescing, skew splitting), ANSI arithmetic so that decimal
@@ -89,38 +89,16 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
-def _code_digest() -> str:
-    """Digest of the library's own code, so a changed library never reuses old tables."""
-    global _CODE
-    if _CODE is None:
-        h = hashlib.sha1()
-        root = Path(__file__).resolve().parent
-        for path in sorted(root.rglob("*")):
-            if path.suffix in (".py", ".sql"):
-                h.update(str(path.relative_to(root)).encode())
-                h.update(path.read_bytes())
-        _CODE = h.hexdigest()
-    return _CODE
-
-
-_CODE: str | None = None
-
-
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder of the warehouse built from the raw extracts at ``source_dir``.
 
     One set of extracts maps to one warehouse, so every job over them shares
     the clean source and the star loaded once. The folder name covers the
-    location, the extract files' names, sizes and times when they are on a
-    local file system, and the library's code.
+    location and the path, size and time of every file below it, so changed
+    extracts lead to a new load. Spark lists the files without reading them.
     """
-    local = "://" not in source_dir
-    name = os.path.abspath(source_dir) if local else source_dir
-    h = hashlib.sha1(name.rstrip("/").encode("utf-8"))
-    if local and os.path.isdir(name):
-        for entry in sorted(os.scandir(name), key=lambda e: e.name):
-            if entry.is_file():
-                st = entry.stat()
-                h.update(f"{entry.name}:{st.st_size}:{st.st_mtime_ns}".encode())
-    h.update(_code_digest().encode())
+    name = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(name)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    h = hashlib.sha1(f"{name.rstrip('/')}:{found[0]}:{found[1]}".encode())
     return f"{work_root(spark)}/warehouse-{h.hexdigest()[:16]}"
