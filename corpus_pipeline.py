@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that repeat earlier ones."""
+    """Documents without the lines that repeat earlier ones; those with no line of their own go."""
     return lines.without_repeats(docs)
 
 

@@ -19,9 +19,6 @@ from tillstar.llm.words import _BASE, _INVERSE, _LETTER, _power, byte_blocks, mi
 
 EDITS = 1  # of UTF-8 bytes, whatever the case of A-Z
 SHORTEST = 24  # shorter lines, in bytes, always stay
-# A document that mostly repeats earlier lines is a copy; removing copies is
-# left to the comparison of whole documents.
-MOST = 0.5
 NEWLINE = np.arange(256) == 10
 _U = np.uint64
 
@@ -159,16 +156,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, edits: int = EDITS, most: float = MOST) -> DataFrame:
-    """``docs`` with the same rows and columns, repeated lines taken out of the texts.
+def without_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``docs`` with the same columns, repeated lines taken out of the texts.
 
-    A text of which more than ``most`` repeats earlier lines stays whole.
+    A document of which only blank lines would be left holds nothing of its
+    own and goes. Texts without repeated lines stay as they are, blank or not.
     """
-    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("of"), "numbers", "bytes")
+    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("of"), "numbers")
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("numbers", i.cast("long"))), "\n")
-    text = F.when(F.col("bytes") <= F.octet_length("text") * most, left).otherwise(F.col("text"))
+    text = F.when(F.col("of").isNotNull(), left).otherwise(F.col("text"))
     joined = docs.join(stored(found, "repeated-lines"), F.col("doc_id") == F.col("of"), "left")
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return joined.where(F.col("of").isNull() | left.rlike(r"\S")).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
