@@ -37,6 +37,7 @@ RUN, SHORT_RUN = 4, 2
 SHORT_SET = 15
 PARITY = [f"parity{k}" for k in range(8)]
 _U = np.uint64
+TOP = _U(1 << 63)  # Spark orders longs with a sign: with the top bit flipped, sketches keep their order there
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -64,7 +65,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                     for k in range(len(PARITY)):
                         numbers[2 + k, full] = np.bitwise_xor.reduceat(np.where(part == k, bit, _U(0)), starts)
                 kept = np.append(0, np.cumsum(np.minimum(held, SKETCH))).astype(np.int32)
-                sketch = pa.ListArray.from_arrays(pa.array(kept), pa.array(hashes[place < SKETCH].view(np.int64)))
+                sketch = pa.ListArray.from_arrays(pa.array(kept), pa.array((hashes[place < SKETCH] ^ TOP).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [ids[first : first + n], pa.array(held), *[pa.array(x.view(np.int64)) for x in numbers], sketch],
                     ["doc_id", "n_shingles", "key1", "key2", *PARITY, "sketch"],
@@ -84,7 +85,6 @@ def postings(classes: DataFrame) -> DataFrame:
             ids, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             values = batch.column(2).flatten().to_numpy().view(_U)
             row = np.repeat(np.arange(len(n)), batch.column(2).value_lengths().to_numpy())
-            # Hashes order the values as unsigned numbers, as the sketches hold them.
             for length, takes_part in ((SHORT_RUN, n <= SHORT_SET), (RUN, n * 100 >= (SHORT_SET + 1) * SIMILARITY)):
                 count = max(0, len(values) - length + 1)
                 keys = np.full(count, length, _U)
