@@ -2,15 +2,15 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders. Windows of template words are hash-joined between documents and
-benchmark items. The values behind the placeholders must correspond: where
-the item repeats a value, the document must repeat its own.
+benchmark items. The values behind the placeholders must correspond in at
+least one occurrence: where the item repeats a value, it must repeat its own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import small_side, stored, table
@@ -35,15 +35,16 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(words(data, np.array([0, len(data)])).hashes)
 
 
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, row, values) of each window of template words; values are 0 but behind placeholders.
+def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, row, place, values) of each window of template words; values are 0 but behind placeholders.
 
-    A name starts with a capital followed by a small letter and does not begin
-    a sentence. A text with fewer words than a window is one window.
+    ``place`` is the number of words before the window in its text. A name
+    starts with a capital followed by a small letter and does not begin a
+    sentence. A text with fewer words than a window is one window.
     """
     w = words(data, offsets, PUNCTUATION)
     if not len(w.hashes):
-        return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64)
+        return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64)
     row, first = w.row_of_word(), data[w.starts]
     second = data[np.minimum(w.starts + 1, len(data) - 1)]
     ended = np.append(0, np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8))))
@@ -53,87 +54,132 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     name = (first >= 65) & (first <= 90) & (second >= 97) & (w.ends - w.starts > 1) & ~opens
     unit = np.isin(w.hashes, _unit_hashes())
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, w.hashes)))
-    values = np.where(number | unit | name, w.hashes, _U(0)).view(np.int64)
-    n = max(1, len(row) - WINDOW + 1)
-    hashes, slots = np.full(n, 17, _U), np.zeros((n, WINDOW), np.int64)
+    values = np.where(number | unit | name, w.hashes, _U(0))
+    place = np.arange(len(row)) - w.rows[row]
+    begin = np.flatnonzero((place == 0) | (place + WINDOW <= w.counts()[row]))
+    at = begin[:, None] + np.arange(WINDOW)
+    inside = at < w.rows[row[begin] + 1][:, None]
+    at = np.minimum(at, len(row) - 1)
+    slots = np.where(inside, values[at], _U(0))
+    return _hashed(np.where(inside, template[at], _U(0))), row[begin], place[begin], slots.view(np.int64)
+
+
+def _hashed(template: np.ndarray) -> np.ndarray:
+    out = np.full(len(template), 17, _U)
     for k in range(WINDOW):
-        part = template[k : k + n]
-        hashes[: len(part)] = mix64(hashes[: len(part)] * _U(0x2545F4914F6CDD1D) + part)
-        slots[: len(part), k] = values[k : k + n]
-    last = np.minimum(np.arange(n) + WINDOW - 1, len(row) - 1)
-    counts = w.counts()
-    starts_row = np.isin(np.arange(n), w.rows[:-1][counts > 0])
-    keep = (row[:n] == row[last]) & (last == np.arange(n) + WINDOW - 1) | (starts_row & (counts[row[:n]] < WINDOW))
-    return hashes[keep], row[:n][keep], slots[keep]
+        out = mix64(out * _U(0x2545F4914F6CDD1D) + template[:, k])
+    return out
+
+
+def _key(name: str) -> Column:
+    """Stands for a row's id and text, so that rows that share an id, or have none, are told apart."""
+    return F.xxhash64(F.col(name).cast("long"), "text")
 
 
 def _window_rows(rows: DataFrame, bits=None) -> DataFrame:
-    """(id, window, slots) of ``rows`` (id, text); with ``bits``, only windows whose bit is set."""
+    """(key, place, window, slots) of ``rows`` (key, text); with ``bits``, only windows whose bit is set."""
     shared = None if bits is None else rows.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches):
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column(1)):
-                found, row, slots = windows(data, offsets)
+                found, row, place, slots = windows(data, offsets)
                 if shared is not None:
                     hit = shared.value[found & _U(BITS - 1)]
-                    found, row, slots = found[hit], row[hit], slots[hit]
+                    found, row, place, slots = found[hit], row[hit], place[hit], slots[hit]
                 edges = pa.array(np.arange(len(found) + 1, dtype=np.int32) * WINDOW)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(first + row)),
+                        pa.array(place),
                         pa.array(found.view(np.int64)),
                         pa.ListArray.from_arrays(edges, pa.array(slots.ravel())),
                     ],
-                    ["id", "window", "slots"],
+                    ["key", "place", "window", "slots"],
                 )
 
-    return rows.mapInArrow(run, "id long, window long, slots array<long>")
+    return rows.mapInArrow(run, "key long, place long, window long, slots array<long>")
 
 
-def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, share): documents (doc_id, text) that hold a benchmark item (item_id, text).
+def consistent(place: np.ndarray, start: np.ndarray, asked: np.ndarray, own: np.ndarray) -> bool:
+    """Whether the values correspond in any one occurrence of an item in a document.
 
-    ``share`` is the part of the item's template windows found in the
-    document, 0.8 or more. Null and empty texts hold nothing and are held by
-    nothing. Documents that share an id, or have none, are judged together.
+    Each hit has the place of the item's window, the place in the document
+    where the item would then start, and the values of both windows. An
+    occurrence takes for each of the item's windows the hit whose start is
+    nearest to its own, so words put in or left out do not split it.
     """
-    wanted = stored(_window_rows(items.select(F.col("item_id").cast("long"), "text")), "item-windows").withColumnRenamed("id", "item_id")
+    order = np.lexsort((np.count_nonzero(asked, axis=1), start, place))
+    place, start, asked, own = place[order], start[order], asked[order], own[order]
+    edges = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    groups = list(zip(edges, np.append(edges[1:], len(place))))
+    starts, hits = np.unique(start, return_counts=True)
+    for s in starts[np.argsort(-hits, kind="stable")]:
+        chosen = []
+        for low, high in groups:
+            k = low + np.searchsorted(start[low:high], s)
+            if k == high or (k > low and s - start[k - 1] < start[k] - s):
+                k = low + np.searchsorted(start[low:high], start[k - 1])
+            chosen.append(k)
+        pairs = {(a, b) for a, b in zip(asked[chosen].ravel().tolist(), own[chosen].ravel().tolist()) if a}
+        if len(pairs) <= len({a for a, _ in pairs}) * (1 + UNEVEN):
+            return True
+    return False
+
+
+def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(key, item_id, share) of every document that holds an item, by the document's ``_key``."""
+    items = items.where(F.col("item_id").isNotNull()).select(_key("item_id").alias("item"), F.col("item_id").cast("long"), "text")
+    wanted = stored(_window_rows(items.select("item", "text").distinct()), "item-windows").select(
+        F.col("key").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")
+    )
     # One bit per window hash in a table of fixed size lets most windows of the documents go at once.
     bits = np.zeros(BITS, bool)
     for (k,) in wanted.select(F.col("window").bitwiseAND(F.lit(BITS - 1))).distinct().collect():  # BITS rows at most
         bits[k] = True
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
-    hits = _window_rows(docs.select(F.col("doc_id").cast("long"), "text"), bits).withColumnRenamed("id", "doc_id")
-    pairs = hits.join(wanted.withColumnRenamed("slots", "item_slots"), "window")
-    matched = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own")), lambda s: s["item"] != 0)
-    met = (
-        pairs.groupBy("doc_id", "item_id", "window")
-        .agg(F.array_distinct(F.flatten(F.collect_set(matched))).alias("values"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-    )
-    asked = F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    return (
-        met.join(sizes, "item_id")
-        .withColumn("share", F.col("found") / F.col("size"))
-        .where((F.col("share") >= SHARE) & (F.size("values") <= asked * (1 + UNEVEN)))
-        .select("doc_id", "item_id", "share")
+    sizes = wanted.groupBy("item").agg(F.count_distinct("item_place").alias("size"))
+    hits = stored(_window_rows(docs.select(_key("doc_id").alias("key"), "text"), bits), "document-windows")
+    met = hits.select("key", "window").join(wanted.drop("item_slots"), "window").groupBy("key", "item").agg(F.count_distinct("item_place").alias("found"))
+    share = F.col("found") / F.col("size")
+    likely = stored(met.join(sizes, "item").select("key", "item", share.alias("share")).where(F.col("share") >= SHARE), "likely-leaks")
+    hit = F.struct("item_place", (F.col("place") - F.col("item_place")).alias("start"), "item_slots", "slots")
+    grouped = (
+        hits.join(small_side(likely), "key").join(wanted, ["item", "window"]).groupBy("key", "item", "share").agg(F.collect_set(hit).alias("hits"))
     )
 
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for of_pair in batch.column(3):
+                place, start, asked, own = of_pair.values.flatten()
+                values = [x.flatten().to_numpy().reshape(-1, WINDOW) for x in (asked, own)]
+                keep.append(consistent(place.to_numpy(), start.to_numpy(), *values))
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["key", "item", "share"])
+
+    found = grouped.mapInArrow(run, "key long, item long, share double")
+    return found.join(items.select("item", "item_id").distinct(), "item").select("key", "item_id", "share")
+
+
+def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, share): documents (doc_id, text) that hold a benchmark item (item_id, text).
+
+    ``share`` is the part of the item's template windows found in the
+    document, 0.8 or more. Null and empty texts hold nothing and are held by
+    nothing.
+    """
+    return docs.select("doc_id", _key("doc_id").alias("key")).join(_leaks(docs, items), "key").select("doc_id", "item_id", "share")
+
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items of every document: doc_id, item_ids, leaked."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = contaminated(docs, table(spark, folder, "benchmark")).groupBy(F.col("doc_id").alias("id")).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    found = _leaks(docs, table(spark, folder, "benchmark")).groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return docs.select("doc_id", _key("doc_id").alias("key")).join(found, "key", "left").select(
         "doc_id", F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"), F.col("item_ids").isNotNull().alias("leaked")
     )
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = contaminated(docs.select("doc_id", "text"), items).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(small_side(stored(found, "leaks")), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    found = _leaks(docs, items).select(F.col("key").alias("leaked")).distinct()
+    return docs.join(small_side(stored(found, "leaks")), _key("doc_id") == F.col("leaked"), "left_anti")
