@@ -35,13 +35,26 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(words(data, np.array([0, len(data)])).hashes)
 
 
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _whole_numbers(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``data`` with points and commas between two digits of a text made part of the number."""
+    digit = (data >= 48) & (data <= 57)
+    inner = np.flatnonzero(digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))) + 1
+    inner = inner[~np.isin(inner, offsets) & ~np.isin(inner + 1, offsets)]
+    data = data.copy()
+    data[inner] |= 128  # no longer a separator
+    return data
+
+
+def windows(data: np.ndarray, offsets: np.ndarray, bits=None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, row, place, values) of each window of template words; values are 0 but behind placeholders.
 
     ``place`` is the number of words before the window in its text. A name
-    starts with a capital followed by a small letter and does not begin a
-    sentence. A text with fewer words than a window is one window.
+    starts with a capital followed by a small letter. Where such a word begins
+    a sentence it may be a name or not, so its windows come in both readings.
+    A text with fewer words than a window is one window. With ``bits``, only
+    windows whose bit is set are returned.
     """
+    data = _whole_numbers(data, offsets)
     w = words(data, offsets, PUNCTUATION)
     if not len(w.hashes):
         return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, WINDOW), np.int64)
@@ -51,8 +64,9 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     opens = np.ones(len(row), bool)
     opens[1:] = (row[1:] != row[:-1]) | (ended[w.starts[1:]] > ended[w.ends[:-1]])
     number = (first >= 48) & (first <= 57)
-    name = (first >= 65) & (first <= 90) & (second >= 97) & (w.ends - w.starts > 1) & ~opens
     unit = np.isin(w.hashes, _unit_hashes())
+    capital = (first >= 65) & (first <= 90) & (second >= 97) & (w.ends - w.starts > 1) & ~unit
+    name, either = capital & ~opens, capital & opens
     template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, w.hashes)))
     values = np.where(number | unit | name, w.hashes, _U(0))
     place = np.arange(len(row)) - w.rows[row]
@@ -60,8 +74,18 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = begin[:, None] + np.arange(WINDOW)
     inside = at < w.rows[row[begin] + 1][:, None]
     at = np.minimum(at, len(row) - 1)
-    slots = np.where(inside, values[at], _U(0))
-    return _hashed(np.where(inside, template[at], _U(0))), row[begin], place[begin], slots.view(np.int64)
+    plain, slots = np.where(inside, template[at], _U(0)), np.where(inside, values[at], _U(0))
+    open_places = ((either[at] & inside) << np.arange(WINDOW)).sum(axis=1)
+    parts = []
+    for reading in range(1 << WINDOW):  # the sentence openings that are read as names, one bit each
+        these = np.flatnonzero(open_places & reading == reading)
+        named = (reading >> np.arange(WINDOW) & 1).astype(bool)
+        found = _hashed(np.where(named, NAME, plain[these]))
+        if bits is not None:
+            hit = bits[found & _U(BITS - 1)]
+            found, these = found[hit], these[hit]
+        parts.append((found, row[begin[these]], place[begin[these]], np.where(named, w.hashes[at[these]], slots[these]).view(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def _hashed(template: np.ndarray) -> np.ndarray:
@@ -83,10 +107,7 @@ def _window_rows(rows: DataFrame, bits=None) -> DataFrame:
     def run(batches):
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column(1)):
-                found, row, place, slots = windows(data, offsets)
-                if shared is not None:
-                    hit = shared.value[found & _U(BITS - 1)]
-                    found, row, place, slots = found[hit], row[hit], place[hit], slots[hit]
+                found, row, place, slots = windows(data, offsets, shared and shared.value)
                 edges = pa.array(np.arange(len(found) + 1, dtype=np.int32) * WINDOW)
                 yield pa.RecordBatch.from_arrays(
                     [
