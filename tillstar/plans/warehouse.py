@@ -277,6 +277,24 @@ def star_counts(spark: SparkSession, run: str) -> DataFrame:
     )
 
 
+def require_sound(star: dict[str, DataFrame], kept_lines: DataFrame) -> None:
+    """Fail the load if the star breaks an integrity check."""
+    failed = [r for r in star_integrity_checks(star, kept_lines).collect() if r["violations"] != 0]
+    if failed:
+        raise LoadBlocked(
+            "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
+        )
+
+
+def load_star(spark: SparkSession, source: dict[str, DataFrame], run: str, as_of: dt.date = LOAD_DATE) -> None:
+    """Write and check the six tables of a new star in ``run``."""
+    # The source rule gate runs beside the build; both finish before publishing.
+    run_concurrently(
+        {"rules": lambda: require_clean(source), "build": lambda: build_star(spark, source, run, as_of)}
+    )
+    require_sound(read_star(spark, run), source["order_items"])
+
+
 def ensure_star(
     spark: SparkSession, source_dir: str, warehouse: str, as_of: dt.date = LOAD_DATE
 ) -> str:
@@ -287,18 +305,7 @@ def ensure_star(
     resolves, values and keys are valid), and published together.
     """
     def load(run: str) -> None:
-        intake = ensure_intake(spark, source_dir, warehouse)
-        source = clean_source(spark, intake)
-        # The source rule gate runs beside the build; both finish before publishing.
-        run_concurrently(
-            {"rules": lambda: require_clean(source), "build": lambda: build_star(spark, source, run, as_of)}
-        )
-        checks = star_integrity_checks(read_star(spark, run), source["order_items"])
-        failed = [r for r in checks.collect() if r["violations"] != 0]
-        if failed:
-            raise LoadBlocked(
-                "star not published: " + ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
-            )
+        load_star(spark, clean_source(spark, ensure_intake(spark, source_dir, warehouse)), run, as_of)
 
     return build_once(spark, star_dir(warehouse), load)
 

@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.sources.schemas import RAW_SCHEMAS
+
 # Settings every tillstar job assumes: adaptive execution (runtime join choice,
 # partition coalescing, skew splitting), ANSI arithmetic so that decimal
 # overflow raises instead of yielding NULL, and a fixed session time zone so
@@ -89,16 +91,26 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
+def extract_state(spark: SparkSession, source_dir: str) -> str:
+    """Short text that changes whenever a raw extract at ``source_dir`` does.
+
+    It covers the path, size and time of every file of the retail tables, so
+    other files beside them don't matter. Spark lists the files without
+    reading them.
+    """
+    name = (source_dir if "://" in source_dir else os.path.abspath(source_dir)).rstrip("/")
+    extracts = f"{name}/{{{','.join(sorted(RAW_SCHEMAS))}}}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(extracts)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{name}:{found[0]}:{found[1]}".encode()).hexdigest()[:16]
+
+
 def warehouse_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder of the warehouse built from the raw extracts at ``source_dir``.
 
     One set of extracts maps to one warehouse, so every job over them shares
-    the clean source and the star loaded once. The folder name covers the
-    location and the path, size and time of every file below it, so changed
-    extracts lead to a new load. Spark lists the files without reading them.
+    the clean source and the star loaded once, and changed extracts lead to a
+    new load. A warehouse that follows extracts replaced in place, without
+    loading anew, is kept by ``tillstar.plans.incremental``.
     """
-    name = source_dir if "://" in source_dir else os.path.abspath(source_dir)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(name)
-    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    h = hashlib.sha1(f"{name.rstrip('/')}:{found[0]}:{found[1]}".encode())
-    return f"{work_root(spark)}/warehouse-{h.hexdigest()[:16]}"
+    return f"{work_root(spark)}/warehouse-{extract_state(spark, source_dir)}"
