@@ -27,6 +27,17 @@ def test_renamed_or_retyped_column_stops_the_read(spark, scratch):
         read_table(spark, f"{scratch}/b", "order_headers")
 
 
+@pytest.mark.parametrize("change", ["renamed", "retyped"])
+def test_one_drifted_file_of_a_folder_stops_the_read(spark, scratch, change):
+    good = spark.createDataFrame([(n, "x") for n in range(20)], RAW_SCHEMAS["regions"]).repartition(4)
+    good.write.parquet(f"{scratch}/regions.parquet")
+    assert read_table(spark, scratch, "regions").count() == 20
+    late = good.limit(1).withColumnRenamed("name", "title") if change == "renamed" else good.limit(1).withColumn("name", F.lit(5))
+    late.write.mode("append").parquet(f"{scratch}/regions.parquet")
+    with pytest.raises(ValueError, match="title|types|name"):
+        read_table(spark, scratch, "regions")
+
+
 def test_a_large_customer_spans_several_files(spark, scratch):
     fact = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 3).otherwise(F.col("id")).alias("customer_key"), F.col("id").alias("fact_key"))
     write_clustered(fact, f"{scratch}/fact", "customer_key", "fact_key", files=8)

@@ -53,7 +53,14 @@ def report_counts(spark: SparkSession, run: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """The published version of one report."""
+    """The last published version of one report, as it was stored.
+
+    Each refresh is stored in a folder of its own, so an application that has
+    read an earlier version gets the new one whole, and a reading never mixes
+    two. An unknown name is an error.
+    """
+    if name not in DASHBOARD_REPORTS:
+        raise ValueError(f"no report is called {name}; there are {', '.join(DASHBOARD_REPORTS)}")
     run = published_run(spark, layer)
     if run is None:
         raise FileNotFoundError(f"no published reports in {layer}")

@@ -31,15 +31,18 @@ def sorted_report(df: DataFrame, *order) -> DataFrame:
 
 def category_monthly_sales(star: Star) -> DataFrame:
     """Units and revenue per calendar year, month and category of the product version sold."""
-    fact, product, time = star["fact_retail"], star["dim_product"], star["dim_time"]
+    month = F.floor(F.col("date_key") / 100)  # yyyymm: few rows per product version remain to be joined
+    sold = star["fact_retail"].groupBy("product_key", month.alias("_month")).agg(
+        F.sum("quantity").alias("_units"), money_sum("line_total").alias("_rev")
+    )
     return (
-        fact.join(product.select("product_key", "category_name"), "product_key")
-        .join(time.select("date_key", "year", "month"), "date_key")
-        .groupBy("year", "month", "category_name")
-        .agg(
-            F.sum("quantity").cast("long").alias("units_sold"),
-            money_sum("line_total").alias("total_revenue"),
+        sold.join(star["dim_product"].select("product_key", "category_name"), "product_key")
+        .groupBy(
+            F.floor(F.col("_month") / 100).cast("short").alias("year"),
+            (F.col("_month") % 100).cast("short").alias("month"),
+            "category_name",
         )
+        .agg(F.sum("_units").cast("long").alias("units_sold"), money_sum("_rev").alias("total_revenue"))
     ).transform(lambda d: sorted_report(d, "category_name", "year", "month")).select(
         "year", "month", "category_name", "units_sold", "total_revenue"
     )
@@ -179,12 +182,16 @@ def top_decile_customers(star: Star, tiles: int = 10) -> DataFrame:
 def top_decile_category_mix(star: Star, tiles: int = 10) -> DataFrame:
     """Revenue and units per category over all purchases of the top-decile customers."""
     top = _top_decile(star, tiles).select("customer_key")
-    fact, product = star["fact_retail"], star["dim_product"]
+    sold = (
+        star["fact_retail"]
+        .join(top, "customer_key", "left_semi")
+        .groupBy("product_key")
+        .agg(money_sum("line_total").alias("_rev"), F.sum("quantity").alias("_units"))
+    )
     return (
-        fact.join(top, "customer_key", "left_semi")
-        .join(product.select("product_key", "category_name"), "product_key")
+        sold.join(star["dim_product"].select("product_key", "category_name"), "product_key")
         .groupBy("category_name")
-        .agg(money_sum("line_total").alias("total_revenue"), F.sum("quantity").cast("long").alias("total_units"))
+        .agg(money_sum("_rev").alias("total_revenue"), F.sum("_units").cast("long").alias("total_units"))
         .transform(lambda d: sorted_report(d, F.col("total_revenue").desc()))
     )
 

@@ -17,6 +17,23 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def held_columns(spark: SparkSession, path: str, name: str) -> dict[str, T.DataType]:
+    """Columns that all files of a table agree on."""
+    rows = spark.read.parquet(path)
+    one = {f.name: f.dataType for f in rows.schema}
+    if len(rows.inputFiles()) == 1:
+        return one
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except Exception as error:  # Spark gives this one no class of its own
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise ValueError(f"files of table {name} have different types: {error}") from error
+    if added := sorted(set(merged.names) - one.keys()):
+        raise ValueError(f"only some files of table {name} have the columns {', '.join(added)}")
+    return one
+
+
 def read_table(
     spark: SparkSession,
     location: str,
@@ -27,10 +44,12 @@ def read_table(
 
     The schema is given, never inferred, so a file that drifted fails here
     instead of downstream: a missing or retyped column raises a ValueError
-    with its name. Selecting columns prunes the Parquet scan.
+    with its name. So does a file of a folder table whose columns have other
+    names or types than the rest; Spark reads all footers for that. Selecting
+    columns prunes the Parquet scan.
     """
     schema, path = RAW_SCHEMAS[name], table_path(location, name)
-    held = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    held = held_columns(spark, path, name)
     drifted = [f"{f.name} ({f.dataType.simpleString()})" for f in schema if held.get(f.name) != f.dataType]
     if drifted:
         raise ValueError(f"table {name} lacks the columns {', '.join(drifted)}")
