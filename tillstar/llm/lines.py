@@ -1,36 +1,49 @@
 """Remove lines that repeat an earlier line exactly or with a small edit.
 
-If two lines differ by at most t edits and one is cut into t + 1 segments, at
-least one segment appears unchanged in the other, close to its own place. An
-index of the segments, probed with the few substrings that can match for each
-length, finds all such lines; their edit distance then decides.
+If two lines differ by one edit at most and are cut in halves, one half appears
+unchanged in both. An index of the halves, by the lengths that can match, thus
+brings all such lines together; their edit distance then decides.
+
+Many different lines may share one half, such as those made from a template.
+They are not compared with each other: their open half is cut into parts again,
+all but one of which must be equal, until few lines share a key or the key
+leaves a single byte open. Lines that differ in one byte at one place are all
+similar, so each is linked to the first of them alone.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import components
-from tillstar.llm.frames import settled, small_side, stored, table
-from tillstar.llm.words import _BASE, _INVERSE, _LETTER, _power, byte_blocks, mix64, words
+from tillstar.llm.frames import packed, settled, small_side, stored, table
+from tillstar.llm.words import SPACE, _BASE, _INVERSE, _LETTER, _power, byte_blocks, mix64, words
 
 EDITS = 1  # of UTF-8 bytes, whatever the case of A-Z
-SHORTEST = 24  # shorter lines, in bytes, always stay
+SHORTEST = 24  # shorter lines, in bytes, repeat others only if they are equal
+GROUP = 16  # lines that may share a key and be compared with each other
+PARTS = 8
+KEY = "key long, line long, longer boolean, begin long, end long"
 NEWLINE = np.arange(256) == 10
 _U = np.uint64
 
 
 def _lines(column: pa.Array):
-    """(first row, lines of at least ``SHORTEST`` bytes as Words, their indexes, rows and line numbers) per block."""
+    """(first row, lines as Words, indexes of those that are not blank, their rows and line numbers) per block."""
     for first, data, offsets in byte_blocks(column):
         w = words(data, offsets, NEWLINE)
         row = w.row_of_word()
         breaks = np.append(0, np.cumsum(data == 10))
         number = breaks[w.starts] - breaks[offsets[row]]
-        at = np.flatnonzero(w.ends - w.starts >= SHORTEST)
+        ink = np.append(0, np.cumsum(~SPACE[data]))
+        at = np.flatnonzero(ink[w.ends] > ink[w.starts])
         yield first, w, at, row[at], number[at]
 
 
@@ -53,30 +66,117 @@ def _occurrences(docs: DataFrame, text: bool = False) -> DataFrame:
     return docs.mapInArrow(run, "line long, value string" if text else "line long, doc_id long, number long, bytes long")
 
 
-def _segment_keys(docs: DataFrame, edits: int) -> DataFrame:
-    """(key, line, own): hashes of each line's segments (own) and of the substrings that may equal a shorter line's."""
+def _half_keys(docs: DataFrame) -> DataFrame:
+    """Keys of each line's halves: the other half lies between ``begin`` and ``end``, open to an edit.
+
+    A line has keys for its own length, and (``longer``) those of a line that
+    lacks one of its bytes.
+    """
 
     def run(batches):
         for batch in batches:
             for _, w, at, _, _ in _lines(batch.column(1)):
+                at = at[(w.ends - w.starts)[at] >= SHORTEST]
+                at = at[np.unique(w.hashes[at], return_index=True)[1]]
                 sums = np.zeros(len(w.data) + 1, _U)
                 np.cumsum(_LETTER[w.data] * _power(_BASE, len(w.data)), out=sums[1:])
-                unscale, lines = _power(_INVERSE, len(sums)), w.hashes[at]
-                starts, sizes = w.starts[at], (w.ends - w.starts)[at]
-                for shorter in range(edits + 1):
-                    length = sizes - shorter
-                    for k in range(edits + 1):
-                        begin, end = length * k // (edits + 1), length * (k + 1) // (edits + 1)
-                        for shift in range(-((edits - shorter) // 2), (edits + shorter) // 2 + 1):
-                            fits = np.flatnonzero((begin + shift >= 0) & (end + shift <= sizes) & (length >= SHORTEST))
-                            s, e = (starts + begin + shift)[fits], (starts + end + shift)[fits]
-                            keys = mix64((sums[e] - sums[s]) * unscale[s] + mix64(length[fits].astype(_U) * _U(64) + _U(k)))
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array(keys.view(np.int64)), pa.array(lines[fits].view(np.int64)), pa.array(np.full(len(fits), shorter == shift == 0))],
-                                ["key", "line", "own"],
-                            )
-
-    return docs.mapInArrow(run, "key long, line long, own boolean").distinct()
+                unscale, lines = _power(_INVERSE, len(sums)), pa.array(w.hashes[at].view(np.int64))
+                starts, ends = w.starts[at], w.ends[at]
+                for longer in (0, 1):
+                    length = ends - starts - longer
+                    middle = length // 2
+                    for s, e, begin, end in (
+                        (starts, starts + middle, middle, length),
+                        (starts + middle + longer, ends, np.zeros_like(middle), middle),
+                    ):
+                        keys = mix64((sums[e] - sums[s]) * unscale[s] + mix64(length.astype(_U) * _U(2) + _U(begin is middle)))
+                        flags = pa.array(np.full(len(at), bool(longer)))
+                        columns = [pa.array(keys.view(np.int64)), lines, flags, pa.array(begin), pa.array(end)]
+                        yield pa.RecordBatch.from_arrays(columns, ["key", "line", "longer", "begin", "end"])
+
+    return docs.mapInArrow(run, KEY)
+
+
+def _digest(kind: bytes, length: int, place: int, *parts: bytes) -> int:
+    head = b"%b %d %d %d " % (kind, length, place, len(parts[0]))
+    return int.from_bytes(hashlib.blake2b(head + b"".join(parts), digest_size=8).digest(), "little", signed=True)
+
+
+def narrower_keys(line: bytes, longer: bool, begin: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """(key, begin, end) of the parts of a line's open stretch, each alone left open.
+
+    Where one byte would be left open, the keys (with an empty stretch) are
+    such that all lines with one of them are similar to those of its own
+    length.
+    """
+    length, size = len(line) - longer, end - begin
+    parts = min(PARTS, size)
+    for k in range(parts):
+        b, e = begin + size * k // parts, begin + size * (k + 1) // parts
+        before, after = line[:b], line[e + longer :]
+        if e - b > 1:
+            yield _digest(b"part", length, b, before, after), b, e
+        elif longer:  # without either of its two open bytes it may be a shorter line
+            for byte in {line[b : b + 1], line[b + 1 : b + 2]}:
+                yield _digest(b"line", length, b, before, byte, after), b, b
+        else:
+            yield _digest(b"byte", length, b, before, after), b, b
+            yield _digest(b"line", length, b, before, line[b:e], after), b, b
+
+
+def _contended(keys: DataFrame, label: str) -> DataFrame:
+    """Distinct rows of the keys that different lines share, one of them by its own length."""
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("longer").alias("no_own"))
+    shared = settled(shared.where((F.col("low") < F.col("high")) & ~F.col("no_own")).select("key"))
+    return stored(keys.join(small_side(shared), "key").distinct(), label)
+
+
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that link all lines within one edit, and few others."""
+    keys, texts = _contended(_half_keys(docs), "line-halves"), None
+    found = []
+    while True:
+        settled_keys = keys.where("begin = end")
+        firsts = settled_keys.where("NOT longer").groupBy("key").agg(F.min("line").alias("first"))
+        linked = settled_keys.join(small_side(firsts), "key").where("line != first")
+        found.append(linked.select(F.least("line", "first").alias("a"), F.greatest("line", "first").alias("b")))
+
+        open_keys = keys.where("begin < end")
+        crowded = small_side(settled(open_keys.groupBy("key").count().where(F.col("count") > GROUP).select("key")))
+        few = open_keys.join(crowded, "key", "left_anti").groupBy("key").agg(
+            F.sort_array(F.collect_list(F.struct("line", "longer"))).alias("lines")
+        )
+        pairs = few.select("lines", F.posexplode("lines").alias("place", "x")).select(
+            "x", F.explode(F.slice("lines", F.col("place") + 2, F.size("lines"))).alias("y")
+        )
+        found.append(pairs.where("NOT (x.longer AND y.longer)").select(F.col("x.line").alias("a"), F.col("y.line").alias("b")))
+
+        rows = open_keys.join(crowded, "key", "left_semi")
+        if rows.isEmpty():
+            break
+        if texts is None:
+            texts = _texts(docs, rows.select("line"))
+
+        def narrow(batches):
+            for batch in batches:
+                out = [
+                    (key, line, longer, b, e)
+                    for line, longer, begin, end, value in zip(*(c.to_pylist() for c in batch.columns))
+                    for key, b, e in narrower_keys(value.encode().lower(), longer, begin, end)
+                ]
+                types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+                columns = [pa.array([row[k] for row in out], t) for k, t in enumerate(types)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "line", "longer", "begin", "end"])
+
+        rows = rows.join(texts, "line").select("line", "longer", "begin", "end", "value")
+        keys = _contended(stored(rows.mapInArrow(narrow, KEY), "line-keys"), "line-parts")
+    return reduce(DataFrame.unionByName, found).where("a < b").distinct()
+
+
+def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line, value) of the given line hashes."""
+    named = small_side(settled(lines.distinct()))
+    return stored(_occurrences(docs, text=True).join(named, "line").groupBy("line").agg(F.min("value").alias("value")), "line-texts")
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -108,19 +208,15 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(rows[-1] >> end & 1)
 
 
-def _similar(docs: DataFrame, edits: int) -> DataFrame:
-    """Links (a, b) between different lines within ``edits`` edits."""
-    keys = _segment_keys(docs, edits)
-    x, y = keys.where("own").alias("x"), keys.alias("y")
-    met = x.join(y, "key").where((F.col("x.line") < F.col("y.line")) | ((F.col("x.line") != F.col("y.line")) & ~F.col("y.own")))
-    pairs = settled(met.select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
-    named = small_side(settled(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()))
-    values = stored(_occurrences(docs, text=True).join(named, "line").groupBy("line").agg(F.min("value").alias("value")), "line-texts")
+def _similar(docs: DataFrame) -> DataFrame:
+    """Links (a, b) between different lines within one edit."""
+    pairs = settled(_candidates(docs))
+    values = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("line")))
 
     def run(batches):
         for batch in batches:
             x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            yield batch.filter(pa.array([within(a, b, edits) for a, b in zip(x, y)], pa.bool_())).select(["a", "b"])
+            yield batch.filter(pa.array([within(a, b, EDITS) for a, b in zip(x, y)], pa.bool_())).select(["a", "b"])
 
     return (
         pairs.join(values.select(F.col("line").alias("a"), F.col("value").alias("x")), "a")
@@ -130,18 +226,19 @@ def _similar(docs: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, numbers, bytes): lines of each document (doc_id, text) that repeat an earlier one.
 
     Of lines linked by small edits or equality, the first by document id and
-    place stays. Numbers count from 0; ``bytes`` is the lines' length. Null
-    and empty texts, rows without an id and lines below 24 bytes have none.
+    place stays. Numbers count from 0; ``bytes`` is the lines' length. Lines
+    below 24 bytes are linked by equality alone. Null and empty texts, blank
+    lines and rows without an id have none.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     place = F.struct("doc_id", "number")
     lines = stored(_occurrences(docs), "lines")
     classes = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    roots = components(_similar(docs, edits))
+    roots = components(_similar(docs))
     rooted = stored(
         classes.join(roots, F.col("line") == F.col("node"), "left").select("line", "first", "n", F.coalesce("root", "line").alias("root")),
         "line-classes",
@@ -156,17 +253,20 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns, repeated lines taken out of the texts.
 
     A document of which only blank lines would be left holds nothing of its
     own and goes. Texts without repeated lines stay as they are, blank or not.
     """
-    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("of"), "numbers")
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("numbers", i.cast("long"))), "\n")
-    text = F.when(F.col("of").isNotNull(), left).otherwise(F.col("text"))
-    joined = docs.join(stored(found, "repeated-lines"), F.col("doc_id") == F.col("of"), "left")
-    return joined.where(F.col("of").isNull() | left.rlike(r"\S")).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    found = repeated_lines(docs.select("doc_id", "text"))
+    found = stored(found.select(F.col("doc_id").alias("key"), F.struct("numbers").alias("repeated")), "repeated-lines")
+    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").alias("id"))
+    lines = F.split("row.text", "\n", -1)
+    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("repeated.numbers", i.cast("long"))), "\n")
+    text = F.when(F.col("repeated").isNotNull(), left).otherwise(F.col("row.text"))
+    joined = rows.join(found, F.col("id") == F.col("key"), "left").where(F.col("repeated").isNull() | left.rlike(r"\S"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, BLOCK_BYTES + 1), base, _U)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
