@@ -90,7 +90,8 @@ def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weights from a bounded number of ``examples`` (text, label 0 or 1), fitted in one task.
 
     The order of learning is the rows' hash, so that the same rows give the
-    same model.
+    same model. Without examples nothing is known to be toxic, so every text
+    scores about 0.
     """
     rows = (
         examples.withColumn("place", F.xxhash64("text", "label"))
@@ -100,6 +101,8 @@ def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .mapInArrow(_fit_batches, "index long, weight double")
         .collect()
     )  # at most FEATURES + 1 numbers, of which L1 leaves few
+    if not rows:
+        return np.array([FEATURES]), np.array([-35.0])
     return np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows])
 
 
