@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 
 import duckdb
@@ -57,8 +58,14 @@ def test_orders_dedup_stream_equals_batch_and_survives_restart(spark, source, la
 
 def test_hourly_revenue_stream_matches_reference(spark, source, landing, scratch):
     src = clean(spark, source)
-    order_stream.run_hourly(spark, landing, scratch, src, max_files=1)
-    order_stream.run_hourly(spark, landing, scratch, src, max_files=1)
+    # The first run sees only the older files; the second goes on, and a third changes nothing.
+    early = f"{scratch}/early"
+    os.makedirs(early)
+    names = sorted(n for n in os.listdir(landing) if n.startswith("order_headers"))
+    for k, complete in ((2, False), (len(names), True), (len(names), True)):
+        for name in names[:k]:
+            shutil.copy2(f"{landing}/{name}", f"{early}/{name}")
+        order_stream.run_hourly(spark, early, scratch, src, max_files=1, complete=complete)
     got = spark.read.parquet(f"{scratch}/hourly").select(*order_stream.HOURLY_COLUMNS).collect()
     con = duckdb.connect()
     for t in ("regions", "category", "branch", "employee", "product", "customer_accounts", "order_headers", "order_items"):

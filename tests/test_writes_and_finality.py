@@ -96,7 +96,7 @@ def test_hourly_windows_are_final_when_emitted(spark, source, tmp_path):
     order_stream.run_available(windows)
     early = spark.read.parquet(f"{early_root}/hourly").select(*order_stream.HOURLY_COLUMNS)
     final_root = str(tmp_path / "final")
-    order_stream.run_hourly(spark, str(full), final_root, src, max_files=1)
+    order_stream.run_hourly(spark, str(full), final_root, src, max_files=1, complete=True)
     final = spark.read.parquet(f"{final_root}/hourly").select(*order_stream.HOURLY_COLUMNS)
     assert early.count() > 0
     assert same_rows(early.join(final, order_stream.HOURLY_COLUMNS, "left_semi").collect(), early.collect())

@@ -69,16 +69,12 @@ def approx_top_decile_threshold(star: Star) -> DataFrame:
         F.count("*").cast("long").alias("customers"),
         F.percentile_approx(spend, 0.9, QUANTILE_ACCURACY).alias("threshold"),
     )
-    # The threshold is one scalar: it is read back and a second pass counts
-    # the customers at or above it.
-    value = summary.first()
-    threshold = value["threshold"]
+    # The threshold is one scalar: it is read back, a second pass counts the
+    # customers at or above it, and the result holds that same value.
+    customers, threshold = summary.first()
     at_or_above = clv.filter(spend >= F.lit(threshold)).count() if threshold is not None else 0
-    return summary.select(
-        "customers",
-        F.col("threshold").cast("double"),
-        F.lit(at_or_above).cast("long").alias("at_or_above"),
-    )
+    row = [(customers, None if threshold is None else float(threshold), at_or_above)]
+    return clv.sparkSession.createDataFrame(row, "customers long, threshold double, at_or_above long")
 
 
 def weekly_aov_forecast(star: Star, horizon: int = 4) -> DataFrame:

@@ -89,17 +89,17 @@ class BatchLog:
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Rows of ``name`` from committed attempts only (empty before the first commit)."""
+        """Rows of ``name`` from committed attempts only (empty before the first commit).
+
+        Every committed attempt has written all tables, so a missing one is an error.
+        """
         attempts = [a for _, a in self.committed()]
         if not attempts:
             return self.spark.createDataFrame([], schema)
         full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
-        try:
-            df = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}").parquet(
-                *[f"{self.root}/{name}/attempt={a}" for a in attempts]
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}").parquet(
+            *[f"{self.root}/{name}/attempt={a}" for a in attempts]
+        )
         return df.filter(F.col("attempt").isin(attempts)).select(*schema.fieldNames())
 
 

@@ -15,12 +15,14 @@ arrival can count in it, so each window is emitted once, final.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillstar.functions.money import line_total
 from tillstar.sources.schemas import MONEY, RAW_SCHEMAS
+from tillstar.sources.writes import is_empty_location
 from tillstar.streaming.common import FILES_PER_BATCH, run_available, stream_table
 
 
@@ -106,28 +108,26 @@ def hourly_revenue(lines: DataFrame, control: DataFrame | None = None) -> DataFr
 CONTROL_SCHEMA = "closes_at timestamp_ntz"
 
 
-def mark_end_of_input(spark: SparkSession, root: str) -> None:
-    """Record that the order stream is complete: a control row closing after every window.
+def write_control(spark: SparkSession, root: str, complete: bool) -> str:
+    """Write the control rows that are due; return the pattern of the files to stream.
 
-    A watermark moved by one micro-batch takes effect in the next, so the
-    row is written as two files that the control stream reads one per batch:
-    the first moves the watermark, the second runs the batch that emits the
-    last windows. Written once per stream folder; a rerun adds nothing.
+    The first row closes before every window and only starts the control
+    stream. When the order stream is ``complete``, two rows close after every
+    window. A watermark moved by one micro-batch takes effect in the next, so
+    the first of them moves the watermark and the second runs the batch that
+    emits the last windows. Each row has a folder of its own and is written
+    if that holds none, so a stop between them is made up for.
     """
-    path = f"{root}/control"
-    try:
-        spark.read.schema(CONTROL_SCHEMA).parquet(path).schema
-        return
-    except AnalysisException:
-        pass
-    last = read_orders(spark, root).agg(F.max("order_timestamp").alias("m")).first()["m"]
-    if last is None:
-        return
-    closes = spark.createDataFrame([(last,)], "t timestamp_ntz").select(
-        (F.date_trunc("hour", F.col("t")).cast("timestamp_ntz") + F.expr("INTERVAL 6 HOURS")).alias("closes_at")
-    )
-    closes.coalesce(1).write.mode("errorifexists").parquet(path)
-    closes.coalesce(1).write.mode("append").parquet(path)
+    rows = {"0-start": dt.datetime(1970, 1, 1)}
+    if complete:
+        last = read_orders(spark, root).agg(F.max("order_timestamp").alias("m")).first()["m"]
+        if last is not None:
+            rows |= {name: last + dt.timedelta(hours=7) for name in ("1-end", "2-end")}
+    for name, closes_at in rows.items():
+        path = f"{root}/control/{name}"
+        if is_empty_location(spark, path):
+            spark.createDataFrame([(closes_at,)], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    return f"{root}/control/*"
 
 
 def late_lines(lines: DataFrame) -> DataFrame:
@@ -153,17 +153,19 @@ def orders_stream_dedup(spark: SparkSession, source_dir: str, max_files: int | N
     return read_orders(spark, root)
 
 
-def run_hourly(spark: SparkSession, landing_dir: str, root: str, source: dict[str, DataFrame], max_files=None) -> None:
+def run_hourly(
+    spark: SparkSession, landing_dir: str, root: str, source: dict[str, DataFrame], max_files=None, complete: bool = False
+) -> None:
     """De-duplicate streamed orders, then aggregate final hours and record late lines.
 
-    The landing folder is treated as complete when the de-duplication stream
-    has caught up, so the end of input is marked before aggregating.
+    A later run goes on with the files that have come since. ``complete`` says
+    that no more orders will come: then the last hours are emitted as well.
     """
     run_available(start_orders_dedup(spark, landing_dir, root, max_files))
-    mark_end_of_input(spark, root)
+    control_files = write_control(spark, root, complete)
     orders = spark.readStream.schema(RAW_SCHEMAS["order_headers"]).parquet(f"{root}/orders")
     lines = hourly_lines(orders, source["order_headers"], source["order_items"])
-    control = spark.readStream.schema(CONTROL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/control")
+    control = spark.readStream.schema(CONTROL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(control_files)
     windows = (
         hourly_revenue(lines, control)
         .writeStream.format("parquet")
@@ -188,7 +190,7 @@ def hourly_branch_revenue_stream(spark: SparkSession, source_dir: str, max_files
     from tillstar.plans.warehouse import clean
 
     root = _stream_root(spark, source_dir, "hourly_branch_revenue")
-    run_hourly(spark, source_dir, root, clean(spark, source_dir), max_files)
+    run_hourly(spark, source_dir, root, clean(spark, source_dir), max_files, complete=True)
     return spark.read.parquet(f"{root}/hourly").select(*HOURLY_COLUMNS)
 
 
