@@ -2,14 +2,17 @@
 
 One hash function orders all shingles; a document's sketch is its k smallest
 values. Two documents whose sets have a Jaccard similarity of 0.8 share most
-of their sketches, and four shared values in a row somewhere. Inverted lists
-of such runs bring them together. The sketch of their union then estimates the
+of their sketches, so they also share one of the rarest values of each.
+Inverted lists of those values bring them together, while passages and phrases
+that many documents hold do not. The sketch of their union then estimates the
 similarity, and the full sets confirm it.
 
 Large groups need no comparison of all pairs. Documents with equal sets are
 one class from the start. Every inverted list first compares its classes with
-one of them only. What then still lies in different groups is compared in
-full, where the parity bits of two sets leave room for the similarity.
+one of them only, the one with the fewest values of its own, as the original
+of many edited copies has. What then still lies in different groups is
+compared in full, where the parity bits of two sets leave room for the
+similarity.
 """
 
 from __future__ import annotations
@@ -30,11 +33,8 @@ SKETCH = 128
 # Two sets at the least similarity share fewer of the 128 smallest values of
 # their union than this with a chance below one in a million.
 SHARED = 78
-# Of u values, a fifth of which is not shared, four in a row are shared if u is
-# 16 or more, and two if it is 5 or more. Sets with a smaller union are equal.
-# Sets above the sketch's size miss a common run with a chance of 1 in 30,000.
-RUN, SHORT_RUN = 4, 2
-SHORT_SET = 15
+# Sets from this size on can be similar to one above the sketch's size.
+LARGE_SET = 103
 PARITY = [f"parity{k}" for k in range(8)]
 _U = np.uint64
 TOP = _U(1 << 63)  # Spark orders longs with a sign: with the top bit flipped, sketches keep their order there
@@ -77,23 +77,37 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def postings(classes: DataFrame) -> DataFrame:
-    """Inverted lists (run, id) of the neighbouring values in the sketches of ``classes`` (id, n_shingles, sketch)."""
+def rare_values(n: Column) -> Column:
+    """How many of its rarest sketch values a set of ``n`` shingles is listed under.
+
+    Two lists of m values with t in common meet within the first m - t + 1 of
+    each, in whatever order both follow. Similar sets share ``SHARED`` sketch
+    values, or all but a fifth if the sketches hold them whole.
+    """
+    whole = n - F.ceil(n * SIMILARITY / 100) + 1
+    return F.when(n < LARGE_SET, whole).otherwise(F.least(n, F.lit(SKETCH)) - SHARED + 1)
 
-    def run(batches):
-        for batch in batches:
-            ids, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            values = batch.column(2).flatten().to_numpy().view(_U)
-            row = np.repeat(np.arange(len(n)), batch.column(2).value_lengths().to_numpy())
-            for length, takes_part in ((SHORT_RUN, n <= SHORT_SET), (RUN, n * 100 >= (SHORT_SET + 1) * SIMILARITY)):
-                count = max(0, len(values) - length + 1)
-                keys = np.full(count, length, _U)
-                for k in range(length):
-                    keys = mix64(keys * _U(0x2545F4914F6CDD1D) + values[k : k + count])
-                keep = (row[:count] == row[length - 1 :][:count]) & takes_part[row[:count]]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(ids[row[:count][keep]])], ["run", "id"])
 
-    return classes.select("id", "n_shingles", "sketch").mapInArrow(run, "run long, id long")
+def postings(classes: DataFrame) -> DataFrame:
+    """Inverted lists (value, id, centre) of the rarest sketch values of ``classes`` (id, n_shingles, sketch).
+
+    Values that only one class has are the rarest of all and need no list.
+    """
+    size = F.least("n_shingles", F.lit(SKETCH))
+    held = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
+    held = held.withColumn("classes", F.count("*").over(Window.partitionBy("value"))).where("classes > 1")
+    ranked = held.groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+    alone = size - F.size("values")
+    listed = (
+        ranked.withColumn("own", alone / size)
+        .withColumn("room", (rare_values(F.col("n_shingles")) - alone).cast("int"))
+        .where("room > 0")
+        .select("id", "own", F.explode(F.slice("values", F.lit(1), F.col("room"))).alias("x"))
+        .select("id", "own", "x.value")
+    )
+    members = Window.partitionBy("value")
+    centre = F.first("id").over(members.orderBy("own", F.xxhash64("id"), "id"))
+    return listed.select("value", "id", centre.alias("centre"), F.count("*").over(members).alias("n")).where("n > 1").drop("n")
 
 
 def _may_match(a: str, b: str) -> Column:
@@ -164,13 +178,7 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     sketch = some.select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
-    # A document is on about 125 lists, so even a list of all documents is a small part of the rows.
-    members = Window.partitionBy("run")
-    centre = F.first("id").over(members.orderBy(F.xxhash64("id"), "id"))
-    lists = stored(
-        postings(sketch.join(small_side(known.select("id")), "id", "left_semi")).select("run", "id", centre.alias("centre"), F.count("*").over(members).alias("length")).where("length > 1").drop("length"),
-        "lists",
-    )
+    lists = stored(postings(sketch.join(small_side(known.select("id")), "id", "left_semi")), "lists")
 
     def linked(pairs: DataFrame) -> DataFrame:
         sides = _both_sides(pairs, sketch.drop("n_shingles"))
@@ -184,11 +192,11 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     roots = components(links)
 
     rooted = known.join(roots, F.col("id") == F.col("node"), "left").select(*known.columns, F.coalesce("root", "id").alias("root"))
-    grouped = lists.select("run", "id").join(rooted, "id")
-    several = grouped.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("run")
-    apart = stored(grouped.join(several, "run"), "open-lists")
+    grouped = lists.select("value", "id").join(rooted, "id")
+    several = grouped.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("value")
+    apart = stored(grouped.join(several, "value"), "open-lists")
     x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") < F.col("y.root")) & _may_match("x", "y"))
+    rest = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.root") < F.col("y.root")) & _may_match("x", "y"))
     more = linked(settled(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
     return _labelled(held, classes, components(links.unionByName(more)))
 
