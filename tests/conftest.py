@@ -58,6 +58,10 @@ def norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return norm(tuple(v.values()))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     if hasattr(v, "item"):
         return norm(v.item())
     if isinstance(v, dt.datetime):
