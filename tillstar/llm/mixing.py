@@ -1,29 +1,32 @@
 """Mix documents so that every source reaches its share of the words.
 
 Entropy balancing picks, among all document rates that meet the sources' word
-targets, those closest to taking each document once. With one constraint per
-source, the convex dual has one multiplier per source, and each document's
-rate is its base rate tilted by exp(multiplier). Newton's steps run beside
-each source's totals, as one SQL expression. The rates are then rounded to
-whole copies.
+targets, those closest to taking each document once. The convex dual has one
+multiplier per source, and a document's rate is exp(multiplier * size), up to
+the most copies allowed. Each Newton step sums over all documents, counted by
+source and size. The rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import packed, settled, small_side, table
+from tillstar.llm.frames import packed, settled, small_side, stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# Newton's steps end when every source is this close to its target; rounding
+# makes up for the rest. The brackets halve at least, so the steps are bounded.
+CLOSE = 1e-3
 NEWTON_STEPS = 60
-# A document above 1/200 of its source's words is rounded with regard to the
-# error so far; a source has fewer than 200 of them.
-LARGE_PART = 200
-# Other documents are rounded in groups of about so many rows.
-GROUP_ROWS = 1000
+# So many of a source's smallest sizes make up for the rounding of the others.
+LAST_SIZES = 500
+# Documents of one source and size are dealt to tasks in parts of about so many rows.
+PART_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -32,15 +35,16 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Word target of each source: (source, source_size, n_rows, target).
-
-    ``sizes`` has source and size. Sources in code-point order (null last) get
-    the weights in turn and share the words of all documents by them. No
-    target is above ``max_repeats`` times its source's size; what is above is
-    shared again by weight. That share per unit of weight is the largest of
-    the shares left after granting the sources with the lowest caps theirs.
+    """Word target of each source: (source, source_size, target).
+
+    ``sizes`` has source, size and n, the number of documents of that size.
+    Sources in code-point order (null last) get the weights in turn and share
+    the words of all documents by them. No target is above ``max_repeats``
+    times its source's size; what is above is shared again by weight. That
+    share per unit of weight is the largest of the shares left after granting
+    the sources with the lowest caps theirs.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     order = Window.orderBy(F.col("source").asc_nulls_last())  # one row per source
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     ranked = totals.withColumn(
@@ -56,111 +60,141 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     return (
         ranked.withColumn("share", share)
         .withColumn("share", F.max("share").over(everything))
-        .select(
-            "source",
-            "source_size",
-            "n_rows",
-            F.least(F.col("most").cast("double"), F.col("share") * F.col("weight")).alias("target"),
-        )
+        .select("source", "source_size", F.least(F.col("most").cast("double"), F.col("share") * F.col("weight")).alias("target"))
     )
 
 
-def tilted_rate(target: Column, size: Column) -> Column:
-    """exp(multiplier) that brings ``size`` words to ``target``, by Newton steps on the dual.
-
-    The dual's gradient is size * exp(m) - target and its curvature
-    size * exp(m). It is convex, so the steps converge from m = 0.
-    """
-    ratio = target / size
-    step = F.aggregate(
-        F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), lambda m, _: m - F.lit(1.0) + ratio * F.exp(-m)
-    )
-    return F.when((size > 0) & (target > 0), F.exp(step)).otherwise(F.lit(0.0))
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source; null is a source of its own."""
+    named = sources.withColumnRenamed("source", "of_source")
+    return rows.join(named, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
 
-def _round_large(rate: Column, docs: Column, max_repeats: int) -> Column:
-    """Copies of a source's large documents, each correcting the words missed or exceeded before it."""
-    start = F.struct(F.lit(0.0).alias("missing"), F.array().cast("array<int>").alias("copies"))
+def tilts(sizes: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``targets`` with the multiplier ``tilt`` of each source that has words.
 
-    def add(state, doc):
-        size = doc["size"].cast("double")
-        wanted = state["missing"] + rate * size
-        copies = F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.round(wanted / size).cast("int")))
-        return F.struct(
-            (wanted - copies * size).alias("missing"), F.concat(state["copies"], F.array(copies)).alias("copies")
+    Newton's method solves log(words taken) = log(target), which is the dual's
+    stationary point. A step that leaves the bracket known to hold the solution
+    is replaced by the bracket's middle.
+    """
+    size, tilt, low, high = (F.col(c) for c in ("size", "tilt", "low", "high"))
+    some = sizes.where(size > 0)
+    smallest = some.groupBy("source").agg(F.min("size").alias("smallest"))
+    less = F.log(F.col("target") / F.col("source_size")) / F.col("smallest")
+    more = F.lit(math.log(max_repeats)) / F.col("smallest")
+    state = settled(
+        _by_source(targets, smallest).select(
+            *targets.columns,
+            F.least(less, F.lit(0.0)).alias("low"),
+            F.when(less > 0, more).otherwise(F.lit(0.0)).alias("high"),
+            F.lit(0.0).alias("tilt"),
+            F.lit(True).alias("open"),
         )
+    )
+    rate = F.exp(tilt * size)
+    words = F.sum(F.col("n") * size * F.least(rate, F.lit(float(max_repeats))))
+    slope = F.sum(F.when(rate < max_repeats, F.col("n") * size * size * rate).otherwise(F.lit(0.0)))
+    for _ in range(NEWTON_STEPS):
+        sums = _by_source(some, small_side(state.where("open"))).groupBy(state.columns).agg(words.alias("words"), slope.alias("slope"))
+        above = F.col("words") > F.col("target")
+        sums = sums.withColumns({"high": F.when(above, tilt).otherwise(high), "low": F.when(above, low).otherwise(tilt)})
+        step = tilt - F.log(F.col("words") / F.col("target")) * F.col("words") / F.nullif(F.col("slope"), F.lit(0.0))
+        middle = F.when(low * high > 0, F.signum(low) * F.sqrt(low * high)).otherwise((low + high) / 16)
+        still = F.abs(F.col("words") - F.col("target")) > CLOSE * F.col("target")
+        sums = sums.withColumns({"tilt": F.when(~still, tilt).when((step > low) & (step < high), step).otherwise(middle), "open": still})
+        state = settled(sums.select(state.columns).unionByName(state.where("NOT open")).coalesce(8))
+        if state.where("open").isEmpty():
+            break
+    return state.select(*targets.columns, "tilt")
+
+
+def copies_by_size(sizes: DataFrame, tilted: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Whole number of copies for all documents of a source and size: (source, size, n, source_size, target, total).
+
+    From the largest size down, the copies so far are within half a copy of the
+    sum of the rates. The smallest sizes then take up the words still missing
+    or exceeded, each in turn.
+    """
+    size, n = F.col("size"), F.col("n")
+    rate = F.least(F.exp(F.col("tilt") * size), F.lit(float(max_repeats)))
+    bins = _by_source(sizes.where(size > 0), small_side(tilted)).withColumn("wanted", n * rate)
+    upward, downward = Window.partitionBy("source").orderBy("size"), Window.partitionBy("source").orderBy(F.desc("size"))
+    so_far = F.sum("wanted").over(downward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    bins = bins.withColumns({"rank": F.row_number().over(upward), "so_far": so_far})
+    whole = F.floor(F.col("so_far") + 0.5) - F.floor(F.greatest(F.col("so_far") - F.col("wanted"), F.lit(0.0)) + 0.5)
+    bins = settled(bins.withColumn("total", F.greatest(F.lit(0), F.least(whole, n * max_repeats)).cast("long")))
+    last = F.col("rank") <= LAST_SIZES
+    grouped = bins.groupBy("source", "source_size", "target").agg(
+        (F.col("target") - F.sum(size * F.when(last, F.col("wanted")).otherwise(F.col("total")))).alias("missing"),
+        F.reverse(F.sort_array(F.collect_list(F.when(last, F.struct("size", "n", "wanted"))))).alias("bins"),
+    )
+
+    def add(state, b):
+        wanted = state["missing"] + b["wanted"] * b["size"]
+        total = F.greatest(F.lit(0), F.least(b["n"] * max_repeats, F.round(wanted / b["size"]).cast("long")))
+        return F.struct((wanted - total * b["size"]).alias("missing"), F.concat(state["totals"], F.array(total)).alias("totals"))
 
-    return F.aggregate(docs, start, add)["copies"]
+    start = F.struct(F.col("missing").alias("missing"), F.array().cast("array<bigint>").alias("totals"))
+    ends = grouped.withColumn("totals", F.aggregate("bins", start, add)["totals"]).select(
+        "source", "source_size", "target", F.explode(F.arrays_zip("bins", "totals")).alias("x")
+    )
+    columns = ["source", "size", "n", "source_size", "target", "total"]
+    return bins.where(~last).select(columns).unionByName(
+        ends.select("source", "x.bins.size", "x.bins.n", "source_size", "target", F.col("x.totals").alias("total"))
+    )
 
 
-def mix(docs: DataFrame, source: str = "source", text: str = "text", weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix(docs: DataFrame, source: str = "source", text: str | None = "text", size: str | None = None, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Number of copies of every document that brings each source near its word target.
 
     Returns (row, size, source_size, target, copies), one row per document;
-    ``row`` is a struct of all columns given, whatever their names. Copies are
-    0 to ``max_repeats``. Rerunning on the same rows gives the same copies;
-    repeated rows are interchangeable. Null texts count 0 words and are taken
-    0 times; null is a source of its own; an empty table gives an empty result.
-
-    A source's error is at most about one document below 1/200 of its words,
-    or half its smallest document if all are larger.
+    ``row`` is a struct of all columns given, whatever their names. Documents
+    are measured in words of ``text``, or by the column ``size`` if it is
+    given. Copies are 0 to ``max_repeats``. Rerunning on the same rows gives
+    the same copies; repeated rows are interchangeable. Null texts count 0
+    words and are taken 0 times; null is a source of its own; an empty table
+    gives an empty result.
+
+    A source's error is at most half its smallest document, unless its small
+    documents are too few to make up for the large ones.
     """
     sized = docs.select(
         packed(docs).alias("row"),
         F.col(source).cast("string").alias("source"),
-        word_count(F.col(text)).alias("size"),
-    )
-    targets = small_side(
-        settled(
-            source_targets(sized.select("source", "size"), weights, max_repeats).withColumn(
-                "rate", tilted_rate(F.col("target"), F.col("source_size"))
-            )
-        )
-    )
-    own = sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select("d.*", *[
-        f"t.{c}" for c in ("source_size", "n_rows", "target", "rate")
-    ])
-    tie = F.xxhash64("row")
-    large = own.where(F.col("size") * LARGE_PART > F.col("source_size"))
-    rounded = (
-        large.groupBy("source", "source_size", "target", "rate")
-        .agg(F.reverse(F.sort_array(F.collect_list(F.struct("size", tie.alias("tie"), "row")))).alias("docs"))
-        .withColumn("copies", _round_large(F.col("rate"), F.col("docs"), max_repeats))
-        .select("source", "source_size", "target", F.explode(F.arrays_zip("docs", "copies")).alias("x"))
-        .select("source", F.col("x.docs.row").alias("row"), F.col("x.docs.size").alias("size"), "source_size", "target", F.col("x.copies").alias("copies"))
-    )
-    taken = small_side(
-        settled(
-            rounded.groupBy("source").agg(
-                F.sum(F.col("copies") * F.col("size")).alias("large_taken"), F.sum("size").alias("large_size")
-            )
-        )
-    )
-    left_size = F.col("source_size") - F.coalesce("large_size", F.lit(0))
-    left_target = F.col("target") - F.coalesce("large_taken", F.lit(0))
-    groups = F.ceil(F.col("n_rows") / F.lit(GROUP_ROWS))
-    small = (
-        own.where(F.col("size") * LARGE_PART <= F.col("source_size"))
-        .alias("d")
-        .join(taken.alias("t"), F.expr("d.source <=> t.source"), "left")
-        .select("d.*", "large_taken", "large_size")
-        .withColumn("left", tilted_rate(left_target, left_size))
-        .withColumn("left", F.least("left", F.lit(float(max_repeats))))
-        .withColumn("tie", tie)
-        .withColumn("group", F.pmod("tie", groups))
-    )
-    place = F.row_number().over(Window.partitionBy("source", "group").orderBy(F.desc("size"), "tie"))
-    upto = lambda n: F.floor(n * F.col("left") + F.lit(0.5))
-    small = small.withColumn("place", place).withColumn("copies", (upto(F.col("place")) - upto(F.col("place") - 1)).cast("int"))
-    columns = ["row", "size", "source_size", "target", "copies"]
-    return rounded.select(*columns).unionByName(
-        small.select(*columns[:-1], F.when(F.col("size") > 0, F.col("copies")).otherwise(F.lit(0)).alias("copies"))
-    )
+        (word_count(F.col(text)) if size is None else F.col(size)).alias("size"),
+    ).withColumn("tie", F.xxhash64("row"))
+    narrow = stored(sized.select("source", "size", "tie"), "sizes")
+    sizes = settled(narrow.groupBy("source", "size").agg(F.count("*").alias("n")))
+    targets = settled(source_targets(sizes, weights, max_repeats))
+    totals = copies_by_size(sizes, tilts(sizes, targets, max_repeats), max_repeats)
+    none = _by_source(sizes.where("size = 0"), targets).withColumn("total", F.lit(0).cast("long"))
+    totals = settled(totals.unionByName(none.select(totals.columns)))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        own = totals.withColumnsRenamed({"source": "of_source", "size": "of_size"})
+        same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size"))
+        parts = F.ceil(F.col("n") / PART_ROWS)
+        return rows.join(small_side(own), same).drop("of_source", "of_size").withColumn("part", F.pmod("tie", parts))
+
+    cell = ["source", "size", "part"]
+    earlier = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt(narrow).where(F.col("n") > PART_ROWS).groupBy(cell).agg(F.count("*").alias("held"))
+    before = settled(counts.select(*cell, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")))
+    before = before.withColumnsRenamed({c: f"of_{c}" for c in cell})
+    same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size")) & (F.col("part") == F.col("of_part"))
+    placed = dealt(sized).join(small_side(before), same, "left")
+    place = F.coalesce("before", F.lit(0)) + F.row_number().over(Window.partitionBy(cell).orderBy("tie"))
+    # The copies beyond the same number for all are spread evenly over the places.
+    share = F.col("total") % F.col("n") / F.col("n")
+    spread = F.floor(F.col("place") * share + 1e-6) - F.floor((F.col("place") - 1) * share + 1e-6)
+    copies = (F.floor(F.col("total") / F.col("n")) + spread).cast("int")
+    return placed.withColumn("place", place).select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from each document: doc_id, size, source_size, target, taken, copies."""
-    return mix(table(spark, folder, "documents").select("doc_id", "source", "text")).select(
+    docs = table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mix(stored(docs, "document-sizes"), size="size").select(
         F.col("row.doc_id").alias("doc_id"),
         "size",
         "source_size",
