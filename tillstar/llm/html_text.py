@@ -3,13 +3,15 @@
 Every element of the cleaned page gets a density: characters per tag, lowered
 by the share of its text that lies in links. The element whose children have
 the largest sum of densities holds the article. The least density on the path
-from it to the body tells which of its neighbours belong to the article too.
+from it to the body tells which of its neighbours belong to the article too,
+unless an article or main element around it marks where the article ends.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,14 +26,19 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 DROPPED = frozenset(
-    "head script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog menu audio video".split()
+    "head script style noscript template iframe object svg canvas nav footer aside button select textarea dialog menu audio video".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
-# Words in class names and ids that mark page furniture.
+# Words in class names and ids that mark page furniture. Those of the first
+# kind also name wrappers around the article, as in "widget-post-content".
+MAYBE_FURNITURE = frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer related share sharing social widget pagination".split()
+)
 FURNITURE = frozenset(
-    "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent gdpr notice popup modal overlay newsletter "
-    "subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar footer related share sharing social widget pagination".split()
+    "ad ads advert adverts advertisement sponsored promo cookie cookies consent gdpr notice popup modal overlay newsletter subscribe".split()
 )
+# Class names that start like this tell what an element has or lacks, not what it is.
+MODIFIER = re.compile(r"(has|with|no|without|hide|show)[-_]", re.I)
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div main body html".split())
@@ -41,7 +48,10 @@ MAIN = ("article", "main")
 class Node:
     """An element with its children (elements and texts) in page order."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = (
+        *("tag", "attrs", "children", "parent", "chars", "tags", "link_chars", "link_tags", "density", "sum"),
+        *("plain", "headlines", "titles", "mains", "paragraphs"),
+    )
 
     def __init__(self, tag: str, attrs: dict, parent: Node | None):
         self.tag, self.attrs, self.parent, self.children = tag, attrs, parent, []
@@ -53,12 +63,17 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", {}, None)
+        self.open = Counter()
 
     def _close(self, tags, stops) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in stops:
             if node.tag in tags:
-                self.at = node.parent
+                while self.at is not node.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             node = node.parent
 
@@ -73,11 +88,12 @@ class Page(HTMLParser):
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.at.tag == tag:
-            self.at = self.at.parent or self.at
+        if tag not in VOID:
+            self._close({tag}, ())
 
     def handle_endtag(self, tag):
         self._close({tag}, ())
@@ -87,45 +103,66 @@ class Page(HTMLParser):
 
 
 def _names(node: Node) -> set[str]:
-    text = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}"
-    return {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", text)} if text.strip() else set()
+    named = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}".split()
+    return {w.lower() for n in named if not MODIFIER.match(n) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", n)}
+
 
+def _is_hidden(node: Node) -> bool:
+    return node.tag in DROPPED or "hidden" in node.attrs or bool(re.search(r"display\s*:\s*none", node.attrs.get("style") or ""))
 
-def _has_title(node: Node) -> bool:
-    stack = [node]
+
+def _survey(root: Node) -> None:
+    """Count what every element holds: text outside links, headlines, titles, main elements and paragraphs."""
+    order, stack = [], [root]
     while stack:
-        at = stack.pop()
-        if at.tag in ("h1", "h2"):
-            return True
-        stack.extend(c for c in at.children if isinstance(c, Node))
-    return False
+        order.append(node := stack.pop())
+        stack.extend(c for c in node.children if isinstance(c, Node))
+    for node in reversed(order):
+        inner = [c for c in node.children if isinstance(c, Node)]
+        shown = node.tag == "body" or not (_is_hidden(node) or _names(node) & COMMENTS)
+        text = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(c.plain for c in inner)
+        node.plain = text if shown and node.tag != "a" else 0
+        node.headlines = sum(c.headlines for c in inner) + (node.tag == "h1")
+        node.titles = sum(c.titles for c in inner) + (node.tag in ("h1", "h2"))
+        node.mains = sum(c.mains for c in inner) + (node.tag == "main")
+        node.paragraphs = sum(c.paragraphs for c in inner) + (node.tag == "p")
 
 
-def is_furniture(node: Node) -> bool:
-    """Whether an element is a menu, header, footer, sidebar, notice, advert, form, script, style or comment."""
-    attrs, names = node.attrs, _names(node)
-    if node.tag in DROPPED or (attrs.get("role") or "").lower() in DROPPED_ROLES or "hidden" in attrs:
-        return True
-    if re.search(r"display\s*:\s*none", attrs.get("style") or "") or names & COMMENTS:
-        return node.tag != "body"
-    if node.tag == "body" or node.tag in MAIN:
+def is_furniture(node: Node, article: Node | None, page: Node) -> bool:
+    """Whether an element is a menu, header, footer, sidebar, notice, advert, form, script, style or comment.
+
+    ``article`` is the nearest article or main element around it. An element
+    that is only named like furniture, or a form, is a wrapper instead if it
+    holds the page's headline or main element, or most of its plain text.
+    """
+    if node.tag == "body":
         return False
+    if _is_hidden(node):
+        return True
+    names, role = _names(node), (node.attrs.get("role") or "").lower()
+    wraps = node.headlines > 0 or node.mains > 0
+    if names & COMMENTS:
+        return not wraps
+    if node.tag in MAIN:
+        return role in DROPPED_ROLES and not wraps
     if node.tag == "header" or "header" in names:
-        above = node.parent
-        while above is not None and above.tag not in MAIN:
-            above = above.parent
-        return above is None or not _has_title(node)
-    return bool(names & FURNITURE)
+        return article is None and not node.mains or article is not None and not article.titles
+    most = 2 * node.plain > page.plain
+    if node.tag == "form" or role in DROPPED_ROLES:
+        return not (wraps or most and node.paragraphs)
+    return bool(names & FURNITURE) and not wraps or bool(names & MAYBE_FURNITURE) and not (wraps or most)
 
 
 def _clean(root: Node) -> list[Node]:
     """Remove furniture; the remaining elements, parents first."""
-    order, stack = [], [root]
+    _survey(root)
+    order, stack = [], [(root, None)]
     while stack:
-        node = stack.pop()
+        node, article = stack.pop()
         order.append(node)
-        node.children = [c for c in node.children if isinstance(c, str) or not is_furniture(c)]
-        stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+        article = node if node.tag in MAIN else article
+        node.children = [c for c in node.children if isinstance(c, str) or not is_furniture(c, article, root)]
+        stack.extend((c, article) for c in reversed(node.children) if isinstance(c, Node))
     return order
 
 
@@ -148,8 +185,8 @@ def _measure(order: list[Node]) -> None:
         node.sum = sum(c.density for c in node.children if isinstance(c, Node))
 
 
-def main_node(root: Node) -> Node:
-    """The element that holds the article."""
+def main_nodes(root: Node) -> list[Node | str]:
+    """The element that holds the article, after its headline if that lies beside it."""
     order = _clean(root)
     _measure(order)
     best = max(order, key=lambda n: n.sum)
@@ -158,22 +195,39 @@ def main_node(root: Node) -> Node:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for node in reversed(path):
-        if node.tag in MAIN:
-            return node
     threshold = min(n.density for n in path)
-    while best.parent is not None and best.tag != "body":
+    marked = [n for n in path if n.tag in MAIN]
+    while best.parent is not None and best.tag != "body" and best not in marked[-1:]:
         beside = [c for c in best.parent.children if isinstance(c, Node) and c is not best]
-        if not any(c.density >= threshold and c.chars > 2 * c.link_chars for c in beside):
+        if not marked and not any(c.density >= threshold and c.chars > 2 * c.link_chars for c in beside):
             break
         best = best.parent
-    return best
-
-
-def blocks(node: Node) -> Iterator[str]:
-    """Texts of the blocks below an element, in page order, with single spaces."""
+    return [*_headline(order, best), best]
+
+
+def _headline(order: list[Node], best: Node) -> list[Node | str]:
+    """The last h1 before ``best`` and what stands between the two, unless ``best`` has an h1 of its own."""
+    at = next(i for i, n in enumerate(order) if n is best)
+    around, node = set(), best
+    while node is not None:
+        around.add(id(node))
+        node = node.parent
+    before = [n for n in order[:at] if n.tag == "h1" and id(n) not in around]
+    if best.headlines or not before:
+        return []
+    top, child = before[-1], before[-1]
+    while id(child.parent) not in around:
+        child = child.parent
+    beside = child.parent.children
+    first = next(i for i, c in enumerate(beside) if c is child)
+    last = next(i for i, c in enumerate(beside) if isinstance(c, Node) and id(c) in around)
+    return [top, *beside[first + 1 : last]]
+
+
+def blocks(nodes: list[Node | str]) -> Iterator[str]:
+    """Texts of the blocks below some elements, in page order, with single spaces."""
     parts: list[str] = []
-    stack: list = [node]
+    stack: list = nodes[::-1]
     while stack:
         at = stack.pop()
         if isinstance(at, str):
@@ -196,7 +250,7 @@ def main_text(html: str | None) -> str:
     page = Page()
     page.feed(html or "")
     page.close()
-    return "\n".join(blocks(main_node(page.root)))
+    return "\n".join(blocks(main_nodes(page.root)))
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
