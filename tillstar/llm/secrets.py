@@ -46,6 +46,9 @@ MORE_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 RULES = BASE_RULES + MORE_RULES
+# Appending to an array copies it, so the matches of a text are placed in runs
+# of so many, each from the sum of the lengths before it.
+RUN = 200
 
 
 def postings(docs: DataFrame, trigrams: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,6 +75,17 @@ def candidates(docs: DataFrame, rules=RULES, doc_id: str = "doc_id", text: str =
     return met.where(F.col("count") == F.col("wanted")).groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(values: Column) -> Column:
+    """An array that is not empty, cut into runs of ``RUN`` values."""
+    places = F.sequence(F.lit(1), F.size(values), F.lit(RUN))
+    return F.transform(places, lambda k: F.slice(values, k, F.lit(RUN)))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> tuple[Column, Column]:
     """Matches of a rule, and the spans made from them; positions count code points.
 
@@ -94,7 +108,6 @@ def _spans(text: Column, rule: Rule, order: int) -> tuple[Column, Column]:
             ),
         )
         none = F.array().cast("array<struct<start:int,kind_order:int,end:int,kind:string>>")
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
         def add(state, m):
             begin = state["at"] + m["gap"]
@@ -103,7 +116,14 @@ def _spans(text: Column, rule: Rule, order: int) -> tuple[Column, Column]:
             kept = F.when(m["value"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
             return F.struct(end.alias("at"), kept.alias("spans"))
 
-        return F.when(F.size(found) > 0, F.aggregate(lengths, start, add)["spans"]).otherwise(none)
+        def placed(runs):
+            length = lambda run: F.aggregate(run, F.lit(0), lambda n, m: n + m["gap"] + m["own"])
+            starts = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.concat(at, F.array(F.element_at(at, -1) + length(run))))
+            start = lambda at: F.struct(at.alias("at"), none.alias("spans"))
+            first = F.slice(starts, F.lit(1), F.size(runs))
+            return F.flatten(F.zip_with(runs, first, lambda run, at: F.aggregate(run, start(at), add)["spans"]))
+
+        return F.when(F.size(found) > 0, _with(_with(lengths, _runs), placed)).otherwise(none)
 
     return matches, spans
 
