@@ -100,6 +100,11 @@ def fact_retail(lines: DataFrame, orders: DataFrame, dims: dict[str, DataFrame])
         "fact_key",
         ["order_id", "product_id"],
     )
+    return fact_rows(keyed, orders, dims)
+
+
+def fact_rows(keyed: DataFrame, orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact rows of lines that have their fact_key."""
     df = resolve_line_keys(keyed, orders, dims)
     return df.select(
         "fact_key",
