@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from tillstar.plans import insights, reports
+from tillstar.plans.drilldown import sales_drilldown
 from tillstar.plans.lookup import clustered_fact, customer_purchases
 from tillstar.plans.warehouse import published_star
 
@@ -62,3 +63,9 @@ def test_customer_filter_reaches_the_parquet_scan(spark, star, tmp_path):
     plan = plan_of(customer_purchases(star, clustered, 3))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert any("customer_key" in p for p in pushed)
+
+
+def test_drilldown_does_not_copy_customers_for_every_level(star):
+    copied = re.findall(r"\) Expand[^\n]*\nInput \[\d+\]: (\[[^\n]*\])", plan_of(sales_drilldown(star)))
+    assert copied
+    assert not any("customer_key" in columns for columns in copied)
