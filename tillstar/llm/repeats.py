@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import packed, stored, table
@@ -104,48 +105,59 @@ def _runs(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "edition", "text").mapInArrow(run, "run long, mark long, doc_id long, edition long, place int, size int")
 
 
-def _listed_windows(docs: DataFrame, listed: DataFrame) -> DataFrame:
+def _with_found(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """``rows`` (row, doc_id, edition) with an array of all (place, size) that ``found`` has for them.
+
+    Place and size are the upper and lower half of one number.
+    Every use has the same join, so that Spark moves the texts only once.
+    """
+    lists = found.groupBy(F.col("doc_id").alias("of"), F.col("edition").alias("in")).agg(
+        F.collect_list(F.shiftleft(F.col("place").cast("long"), 32) + F.col("size")).alias("found")
+    )
+    joined = rows.join(lists, (F.col("doc_id") == F.col("of")) & (F.col("edition") == F.col("in")), "left")
+    none = F.array().cast("array<long>")
+    return joined.select("row", "doc_id", "edition", F.coalesce("found", none).alias(name))
+
+
+def _listed_windows(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """(window, doc_id, edition, place) of every window in the ``listed`` runs (doc_id, edition, place, size)."""
-    asked = listed.groupBy(F.col("doc_id").alias("of"), F.col("edition").alias("in")).agg(F.collect_list(F.struct("place", "size")).alias("runs"))
 
     def run(batches):
         for batch in batches:
-            for first, data, offsets in byte_blocks(batch.column(2)):
+            for first, data, offsets in byte_blocks(pc.struct_field(batch.column(0), "text")):
                 found, _, row, place = _windows(data, offsets)
                 begins = np.searchsorted(row, np.arange(len(offsets) - 1))
                 runs = batch.column(3).slice(first, len(offsets) - 1)
-                flat = runs.flatten()
-                start = np.repeat(begins, runs.value_lengths().to_numpy()) + flat.field(0).to_numpy()
-                size = flat.field(1).to_numpy()
+                flat = runs.flatten().to_numpy()
+                start = np.repeat(begins, runs.value_lengths().to_numpy()) + (flat >> 32)
+                size = flat & 0xFFFFFFFF
                 at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
                 ids = pa.array(first + row[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[at].view(np.int64)), batch.column(0).take(ids), batch.column(1).take(ids), pa.array(place[at].astype(np.int32))],
+                    [pa.array(found[at].view(np.int64)), batch.column(1).take(ids), batch.column(2).take(ids), pa.array(place[at].astype(np.int32))],
                     ["window", "doc_id", "edition", "place"],
                 )
 
-    joined = docs.join(asked, (F.col("doc_id") == F.col("of")) & (F.col("edition") == F.col("in")))
-    return joined.select("doc_id", "edition", "text", "runs").mapInArrow(run, "window long, doc_id long, edition long, place int")
+    return _with_found(rows, listed, "runs").mapInArrow(run, "window long, doc_id long, edition long, place int")
 
 
-def repeated_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, edition, places): where windows start that a document with a smaller id holds too.
+def repeated_places(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(doc_id, edition, place, size): where windows start that a document with a smaller id holds too.
 
-    ``docs`` has doc_id, edition and text; ``places`` are (place, size), a
-    number of windows in a row.
+    ``docs`` has doc_id, edition and text, and ``rows`` the same with the text
+    in a struct ``row``; ``size`` is a number of windows in a row.
     """
-    runs = stored(_runs(docs, _repeated_marks(docs)), "runs")
-    classes = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("mark").alias("mark"))
-    # Marks of different runs that start in different documents: windows of a run's first document may have appeared before.
-    mixed = classes.groupBy("mark").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("mark", F.lit(True).alias("mixed"))
-    useful = classes.join(mixed, "mark", "left").where(F.col("mixed") | (F.col("first") < F.col("last"))).select("run", "first", "mixed")
-    met = runs.drop("mark").join(useful, "run").where((F.col("doc_id") > F.col("first")) | F.col("mixed"))
-    met = stored(met.select("doc_id", "edition", "place", "size", (F.col("doc_id") > F.col("first")).alias("again")), "run-places")
-    windows = stored(_listed_windows(docs, met.where(~F.col("again"))), "windows")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    single = windows.join(earliest, "window").where(F.col("doc_id") > F.col("low")).select("doc_id", "edition", "place", F.lit(1).alias("size"))
-    found = met.where("again").select("doc_id", "edition", "place", "size").unionByName(single)
-    return found.groupBy("doc_id", "edition").agg(F.collect_list(F.struct("place", "size")).alias("places"))
+    # All runs with one mark meet in one place, so a single shuffle shows both
+    # where a run was first and whether other runs with its mark began elsewhere:
+    # windows of a run's first document may then have appeared before.
+    with_mark, same = Window.partitionBy("mark"), Window.partitionBy("mark", "run")
+    runs = _runs(docs, _repeated_marks(docs)).repartition("mark").withColumn("first", F.min("doc_id").over(same))
+    runs = runs.withColumn("mixed", F.min("first").over(with_mark) < F.max("first").over(with_mark))
+    again = F.col("doc_id") > F.col("first")
+    met = stored(runs.where(again | F.col("mixed")).select("doc_id", "edition", "place", "size", again.alias("again")), "run-places")
+    windows = _listed_windows(rows, met.where(~F.col("again"))).withColumn("low", F.min("doc_id").over(Window.partitionBy("window")))
+    single = windows.where(F.col("doc_id") > F.col("low")).select("doc_id", "edition", "place", F.lit(1).alias("size"))
+    return met.where("again").select("doc_id", "edition", "place", "size").unionByName(single)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -157,16 +169,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     edition = F.coalesce(F.crc32("text"), F.lit(0))
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), edition.alias("edition"), "text")
-    places = stored(repeated_places(known), "repeats").select(F.col("doc_id").alias("of"), F.col("edition").alias("in"), "places")
+    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), edition.alias("edition"))
 
     def run(batches):
         for batch in batches:
             kept, sizes, spans = [], [], []
-            for text, at in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for text, at in zip(pc.struct_field(batch.column(0), "text").to_pylist(), batch.column(3)):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                if at.is_valid:
-                    start, size = (at.values.field(k).to_numpy() for k in (0, 1))
+                if len(at):
+                    start, size = at.values.to_numpy() >> 32, at.values.to_numpy() & 0xFFFFFFFF
                     np.add.at(edges, start, 1)
                     np.add.at(edges, start + size + LENGTH - 1, -1)
                 gone = np.cumsum(edges)[: len(data)] > 0
@@ -177,8 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, pa.int64())], ["row", "kept", "n_bytes", "n_spans"]
             )
 
-    rows = docs.select(packed(docs).alias("row"), "doc_id", "text", edition.alias("edition"))
-    joined = rows.join(places, (F.col("doc_id") == F.col("of")) & (F.col("edition") == F.col("in")), "left").select("row", "text", "places")
+    joined = _with_found(rows, repeated_places(known, rows), "places")
     schema = joined.select("row").schema.add("kept", "binary").add("n_bytes", "long").add("n_spans", "long")
     return joined.mapInArrow(run, schema)
 
