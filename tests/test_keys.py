@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.keys import Order, assign_keys, global_rank, tiles_from_rank
+from tests.conftest import data_root
+from tillstar.operators import keys
+from tillstar.operators.keys import Order, assign_keys, cluster_by, global_rank, tiles_from_rank
+from tillstar.sources.intake import run_intake
 
 
 def brute_ntile(n: int, tiles: int) -> list[int]:
@@ -75,3 +78,19 @@ def test_start_offset_and_empty_input(spark):
     assert sorted(r[0] for r in assign_keys(df, "k", ["x"], start=11).select("k").collect()) == list(range(11, 16))
     empty = spark.createDataFrame([], "x long")
     assert assign_keys(empty, "k", ["x"]).count() == 0
+
+
+def test_parts_of_large_tables_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    df = spark.range(5000).select((F.col("id") % 2500).alias("k"))
+    parts = [rows for rows in cluster_by(df, "k").rdd.map(lambda r: r[0]).glom().collect() if rows]
+    assert len(parts) == 50 and max(map(len, parts)) < 250
+    assert sum(len(set(rows)) for rows in parts) == 2500  # equal keys share a part
+
+
+def test_lines_are_taken_in_by_parts_that_follow_their_number(spark, monkeypatch, scratch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    run_intake(spark, str(data_root() / "sf0.001"), f"{scratch}/run")
+    lines = spark.read.parquet(f"{scratch}/run/order_items")
+    files = lines.filter("status = 'kept'").select(F.input_file_name()).distinct().count()
+    assert files > lines.count() / 200
