@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tillstar.operators import keys
 from tillstar.operators.keys import Order, assign_keys, cluster_by, global_rank, tiles_from_rank
+from tillstar.plans.warehouse import resolve_line_keys
 from tillstar.sources.intake import run_intake
 
 
@@ -94,3 +95,22 @@ def test_lines_are_taken_in_by_parts_that_follow_their_number(spark, monkeypatch
     lines = spark.read.parquet(f"{scratch}/run/order_items")
     files = lines.filter("status = 'kept'").select(F.input_file_name()).distinct().count()
     assert files > lines.count() / 200
+
+
+def test_only_orders_with_lines_need_a_known_customer(spark):
+    known = {
+        "dim_product": spark.createDataFrame([(1, 11, True)], "product_id long, product_key long, is_current boolean"),
+        "dim_branch": spark.createDataFrame([(1, 21)], "branch_id long, branch_key long"),
+        "dim_customer": spark.createDataFrame([(1, 31)], "customer_id long, customer_key long"),
+        "dim_employee": spark.createDataFrame([(1, 41)], "employee_id long, employee_key long"),
+    }
+    orders = spark.createDataFrame(
+        [(1, 1, None, 1, None), (2, 9, None, 1, 1)],
+        "order_id long, customer_id long, order_timestamp timestamp_ntz, branch_id long, employee_id long",
+    )
+    lines = spark.createDataFrame([(1, 1), (2, 1)], "order_id long, product_id long")
+    found = resolve_line_keys(lines.filter("order_id = 1"), orders, known)
+    names = ["product_key", "branch_key", "customer_key", "employee_key"]
+    assert [tuple(r) for r in found.select(*names).collect()] == [(11, 21, 31, None)]
+    with pytest.raises(Exception, match="no customer_key for customer_id 9"):
+        resolve_line_keys(lines, orders, known).collect()
