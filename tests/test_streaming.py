@@ -100,6 +100,29 @@ def test_line_stream_builds_the_fact(spark, source, landing, scratch):
     assert same_rows(quarantined.collect(), expected.collect())
 
 
+def test_a_batch_of_lines_is_read_twice_at_most(spark, source, scratch):
+    run = ensure_intake(spark, source, warehouse_dir(spark, source))
+    star = published_star(spark, source)
+    ingest = LineIngest(
+        spark,
+        scratch,
+        flagged_table(spark, run, "order_headers"),
+        flagged_table(spark, run, "product"),
+        clean_table(spark, run, "order_headers"),
+        {k: v for k, v in star.items() if k != "fact_retail"},
+    )
+    lines = spark.read.parquet(f"{source}/order_items.parquet")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    ingest.process(spark.createDataFrame(lines.rdd.map(counted), lines.schema), 0)
+    assert ingest.fact().count() == star["fact_retail"].count()
+    assert reads.value <= 2 * lines.count()
+
+
 def test_product_stream_merge_equals_batch_merges(spark, source, landing, scratch):
     src = clean(spark, source)
     dim = published_star(spark, source)["dim_product"]

@@ -10,13 +10,14 @@ batch log, so a replayed batch is skipped and a stopped one is invisible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import date_key
 from tillstar.functions.money import line_total
-from tillstar.operators.keys import assign_keys
+from tillstar.operators.keys import assign_keys, cluster_by
 from tillstar.plans.warehouse import resolve_line_keys
 from tillstar.sources.intake import KEPT, QUARANTINED, flag_table
 from tillstar.sources.schemas import MONEY, RAW_SCHEMAS
@@ -69,16 +70,26 @@ class LineIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        flagged = flag_table("order_items", batch.distinct(), self.parents)
+        # Only orders in the batch's id range can match; a range filter lets
+        # Parquet statistics skip other orders, and every other batch's files.
+        n, lo, hi = batch.agg(F.count("*"), F.min("order_id"), F.max("order_id")).first()
+        nearby = F.lit(False) if lo is None else F.col("order_id").between(lo, hi)
+        parents = self.parents | {"order_headers": self.parents["order_headers"].filter(nearby)}
+        lines = cluster_by(batch, "order_id", rows=n).distinct()
+        # Flagged once and kept on disk, since several jobs below read the result.
+        flagged = flag_table("order_items", lines, parents).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._store(flagged, nearby, batch_id)
+        finally:
+            flagged.unpersist()
+
+    def _store(self, flagged: DataFrame, nearby: Column, batch_id: int) -> None:
+        """Write a batch's flagged lines and commit them; ``nearby`` selects its range of orders."""
         cols = RAW_SCHEMAS["order_items"].fieldNames()
         quarantined = flagged.filter(F.col("status") == QUARANTINED).select(*cols, "rules")
         first = flagged.filter(F.col("status") == KEPT).select(*cols)
-        stored = self.fact()
-        # Only stored rows in the batch's order-id range can match; a range
-        # filter lets Parquet statistics skip every other batch's files.
-        lo, hi = first.agg(F.min("order_id"), F.max("order_id")).first()
-        nearby = stored.filter(F.col("order_id").between(lo, hi)) if lo is not None else stored.limit(0)
-        fresh = first.join(nearby.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
+        stored = self.fact().filter(nearby).select("order_id", "product_id")
+        fresh = first.join(stored, ["order_id", "product_id"], "left_anti")
         top = self.log.high()
         keyed = assign_keys(
             fresh.select("order_id", "product_id", "quantity", "unit_price"),
@@ -86,7 +97,7 @@ class LineIngest:
             ["order_id", "product_id"],
             start=int(top) + 1,
         )
-        rows = resolve_line_keys(keyed, self.orders, self.dims).select(
+        rows = resolve_line_keys(keyed, self.orders.filter(nearby), self.dims).select(
             "fact_key",
             "order_id",
             "product_id",
