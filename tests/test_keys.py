@@ -13,6 +13,7 @@ from tillstar.operators import keys
 from tillstar.operators.keys import Order, assign_keys, cluster_by, global_rank, tiles_from_rank
 from tillstar.plans.warehouse import resolve_line_keys
 from tillstar.sources.intake import run_intake
+from tillstar.sources.reports import source_unique_checks
 
 
 def brute_ntile(n: int, tiles: int) -> list[int]:
@@ -114,3 +115,10 @@ def test_only_orders_with_lines_need_a_known_customer(spark):
     assert [tuple(r) for r in found.select(*names).collect()] == [(11, 21, 31, None)]
     with pytest.raises(Exception, match="no customer_key for customer_id 9"):
         resolve_line_keys(lines, orders, known).collect()
+
+
+def test_keys_of_orders_and_lines_are_counted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    source = str(data_root() / "sf0.001")
+    lines = spark.read.parquet(f"{source}/order_items.parquet").count()
+    assert source_unique_checks(spark, source).rdd.getNumPartitions() > lines / 100

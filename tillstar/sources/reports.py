@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.labels import email_key
 from tillstar.operators.checks import check_references, check_rows, check_unique
+from tillstar.operators.keys import cluster_by
 from tillstar.sources.intake import ensure_intake, intake_counts
 from tillstar.sources.intake import quarantine_by_rule as _quarantine_by_rule
 from tillstar.sources.schemas import RAW_TABLES, SOURCE_RULES
@@ -63,9 +64,13 @@ UNIQUE_KEYS = [
 
 def source_unique_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values held by two or more raw rows, compared exactly."""
-    parts = [
-        check_unique(read_table(spark, source_dir, t, keys), t, keys) for t, keys in UNIQUE_KEYS
-    ]
+    parts = []
+    for table, keys in UNIQUE_KEYS:
+        rows = read_table(spark, source_dir, table, keys)
+        if table in ("order_headers", "order_items"):
+            # Nearly every row has a key of its own, so counting before the shuffle only fills memory.
+            rows = cluster_by(rows, *keys)
+        parts.append(check_unique(rows, table, keys))
     return reduce(DataFrame.unionByName, parts)
 
 
