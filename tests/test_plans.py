@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from tillstar.plans import insights, reports
+from tillstar.plans.documents import order_documents
 from tillstar.plans.drilldown import sales_drilldown
 from tillstar.plans.lookup import clustered_fact, customer_purchases
 from tillstar.plans.warehouse import published_star
@@ -69,3 +70,9 @@ def test_drilldown_does_not_copy_customers_for_every_level(star):
     copied = re.findall(r"\) Expand[^\n]*\nInput \[\d+\]: (\[[^\n]*\])", plan_of(sales_drilldown(star)))
     assert copied
     assert not any("customer_key" in columns for columns in copied)
+
+
+def test_texts_of_products_are_not_shuffled_for_order_documents(star):
+    moved = re.findall(r"\) Exchange[^\n]*\nInput \[\d+\]: (\[[^\n]*\])", plan_of(order_documents(star)))
+    assert moved
+    assert not any("category_name" in columns or "lines" in columns for columns in moved)
