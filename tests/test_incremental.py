@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.conftest import D, as_rows, write_tables
+from tests.test_plans import plan_of
+from tillstar.plans import warehouse as star_jobs
 from tillstar.plans.incremental import lines_by_day, read_version, update_warehouse, version_runs
 from tillstar.sources.schemas import RAW_SCHEMAS
 
@@ -77,3 +79,14 @@ def test_stopped_update_publishes_nothing(spark, scratch, monkeypatch):
     second = update_warehouse(spark, source, warehouse)
     assert [run for run, _ in version_runs(spark, second)] == [first, second]
     assert read_version(spark, second)["fact_retail"].count() == 3
+
+
+def test_an_update_looks_for_new_lines_once(spark, scratch, monkeypatch):
+    source, warehouse = write_tables(spark, f"{scratch}/in", TABLES), f"{scratch}/wh"
+    update_warehouse(spark, source, warehouse)
+    replace(spark, source, order_items=[(10, 2, 2, 1, D("3.00"))])
+    checked, check = [], star_jobs.require_sound
+    monkeypatch.setattr(star_jobs, "require_sound", lambda star, lines: checked.append(lines) or check(star, lines))
+    update_warehouse(spark, source, warehouse)
+    assert [lines.count() for lines in checked] == [1]
+    assert "Join" not in plan_of(checked[0])

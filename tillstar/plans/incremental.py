@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money_sum
 from tillstar.plans import warehouse as star_jobs
-from tillstar.session import extract_state
+from tillstar.session import extract_state, work_root
 from tillstar.sources.intake import clean_source, ensure_intake, run_concurrently
 from tillstar.sources.publish import new_run, publish, published_run
 from tillstar.sources.schemas import STAR_KEYS, STAR_SCHEMAS, STAR_TABLES
@@ -97,7 +97,9 @@ def add_new_rows(spark: SparkSession, star: Star, source: Star, earlier: list[st
 
     run_concurrently({t: (lambda t=t: write(t, added[t]())) for t in added})
     dims = {t: spark.read.schema(STAR_SCHEMAS[t]).parquet(*[f"{r}/{t}" for r in [*earlier, run]]) for t in added}
-    lines = new_lines(star, source["order_items"])
+    # Found once: the numbering, the fact and its checks all read them.
+    work_root(spark)
+    lines = new_lines(star, source["order_items"]).checkpoint()
     write("fact_retail", star_jobs.fact_retail(lines, source["order_headers"], dims))
     # The added facts against all dimensions; stored facts were checked when they were added.
     fact = spark.read.schema(STAR_SCHEMAS["fact_retail"]).parquet(f"{run}/fact_retail")
