@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
@@ -101,3 +102,9 @@ def test_hourly_windows_are_final_when_emitted(spark, source, tmp_path):
     assert early.count() > 0
     assert same_rows(early.join(final, order_stream.HOURLY_COLUMNS, "left_semi").collect(), early.collect())
     assert final.filter(F.col("lines") <= 0).count() == 0
+
+
+def test_loaded_tables_are_stored_compactly(spark, scratch):
+    assert load_if_empty(spark.range(5).coalesce(1), f"{scratch}/t")
+    (path,) = glob.glob(f"{scratch}/t/*.parquet")
+    assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
