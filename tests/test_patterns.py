@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tests.conftest import D, as_rows
+from tillstar.plans import patterns
 from tillstar.plans.accounts import merged_accounts
 from tillstar.plans.patterns import customer_cohort_retention, product_companions
 from tillstar.plans.prices import price_history
@@ -27,6 +29,16 @@ def test_companions_of_products_and_ties(spark):
     assert {r.companion_id for r in product_companions(star, most=1).collect()} == {10, 20}
 
 
+def test_pairs_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "PAIRS_PER_TASK", 1)
+    products = spark.createDataFrame([(k, k) for k in range(1, 8)], "product_key long, product_id long")
+    star = {"dim_product": products, "fact_retail": fact(spark, [(1, 1, k, 20250101, "1.00") for k in range(1, 8)])}
+    found = product_companions(star, most=9)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(low#\d+L, high#\d+L, 21\)", plan)  # one part for each pair of the seven
+    assert found.count() == 42
+
+
 def test_cohorts_keep_months_without_sales(spark):
     rows = [(1, 7, 1, 20241231, "5.00"), (2, 7, 1, 20250201, "1.00"), (3, 8, 1, 20241201, "2.00")]
     found = customer_cohort_retention({"fact_retail": fact(spark, rows)}).collect()

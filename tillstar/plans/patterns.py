@@ -7,6 +7,8 @@ products are reduced on the map side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from tillstar.functions.money import money_sum
 from tillstar.operators.keys import Order, global_rank, tiles_from_rank
 from tillstar.plans.reports import Star
 
+# Pairs of products that one task counts and ranks in a few hundred MB. Many more
+# tasks would each keep the best companions of every product for the final ranking.
+PAIRS_PER_TASK = 2_000_000
+
 
 def product_companions(star: Star, most: int = 5) -> DataFrame:
     """The ``most`` products most often bought together with each product.
@@ -23,18 +29,23 @@ def product_companions(star: Star, most: int = 5) -> DataFrame:
     order are paired once, in id order, and the counted pairs then serve both
     products. Overlaps are compared as doubles, which keeps different
     fractions apart up to about 90 million orders for a pair.
+
+    Most pairs of a large catalog are met only once or twice, so they are
+    gathered in parts sized by the number of pairs that the orders hold.
     """
     product = star["dim_product"].select("product_key", "product_id")
     bought = star["fact_retail"].select("order_id", "product_key").join(product, "product_key")
     orders = bought.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     sold = orders.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("n"))
-    pairs = (
+    met = (
         orders.where(F.size("products") > 1)
         .select("products", F.posexplode("products").alias("place", "low"))
         .select("low", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("orders_together"))
     )
+    lines = star["fact_retail"].groupBy("order_id").agg(F.count("*").cast("double").alias("n"))
+    most_met = lines.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    parts = max(math.ceil(most_met / PAIRS_PER_TASK), met.sparkSession.sparkContext.defaultParallelism)
+    pairs = met.repartition(parts, "low", "high").groupBy("low", "high").agg(F.count("*").alias("orders_together"))
     either = F.col("low_orders") + F.col("high_orders") - F.col("orders_together")
     pairs = (
         pairs.join(sold.select(F.col("product_id").alias("low"), F.col("n").alias("low_orders")), "low")
