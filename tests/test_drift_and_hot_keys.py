@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tillstar.sources.intake import KEPT, distinct_rows, flag_table
 from tillstar.sources.schemas import RAW_SCHEMAS
 from tillstar.sources.tables import read_table
 from tillstar.sources.writes import write_clustered
@@ -44,3 +45,17 @@ def test_a_large_customer_spans_several_files(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/fact").withColumn("file", F.input_file_name())
     assert stored.count() == 3000
     assert 1 < stored.where("customer_key = 3").select("file").distinct().count() < 5
+
+
+def test_orders_move_once_to_be_made_distinct_and_meet_their_customers(spark):
+    folder = f"{data_root()}/sf0.001"
+    parents = {t: read_table(spark, folder, t).withColumn("status", F.lit(KEPT)) for t in ("customer_accounts", "branch", "employee")}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with customers too many to broadcast
+    try:
+        orders = distinct_rows("order_headers", read_table(spark, folder, "order_headers"))
+        plan = flag_table("order_headers", orders, parents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "REPARTITION_BY_COL" in plan
+    assert "hashpartitioning(order_id" not in plan  # a distinct of its own would hash all columns
