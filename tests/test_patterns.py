@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from tests.conftest import D, as_rows
+from tests.conftest import D, as_rows, data_root
 from tillstar.plans import patterns
-from tillstar.plans.accounts import merged_accounts
+from tillstar.plans.accounts import customer_account_merge, merged_accounts
 from tillstar.plans.patterns import customer_cohort_retention, product_companions
 from tillstar.plans.prices import price_history
 from tillstar.sources.schemas import RAW_SCHEMAS, STAR_SCHEMAS
@@ -65,3 +65,10 @@ def test_accounts_with_one_email(spark):
     rows = [(4, "A@example.com"), (2, " a@example.com "), (3, ""), (5, " "), (6, "b@example.com")]
     found = merged_accounts(spark.createDataFrame(rows, "customer_id long, email string")).collect()
     assert sorted(map(tuple, found)) == [(2, 2, 2), (3, 3, 1), (4, 2, 2), (5, 5, 1), (6, 6, 1)]
+
+
+def test_purchases_of_merged_accounts_move_orders_once(spark):
+    found = customer_account_merge(spark, f"{data_root()}/sf0.001")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, customer_id", plan)  # a distinct of its own would hash all columns

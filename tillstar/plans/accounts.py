@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.labels import email_key
 from tillstar.functions.money import line_total, money_sum
+from tillstar.operators.keys import cluster_by
 from tillstar.session import warehouse_dir
-from tillstar.sources.intake import KEPT, QUARANTINED, ensure_intake, flag_table, flagged_table
+from tillstar.sources.intake import KEPT, QUARANTINED, distinct_rows, ensure_intake, flag_table, flagged_table
 from tillstar.sources.publish import build_once
 from tillstar.sources.schemas import RAW_SCHEMAS
 from tillstar.sources.tables import read_table
@@ -52,7 +53,7 @@ def write_merge(spark: SparkSession, source_dir: str, intake: str, run: str) ->
     """
 
     def write(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("errorifexists").parquet(f"{run}/{name}")
+        rows.write.mode("errorifexists").option("compression", "zstd").parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
     flagged = {t: flagged_table(spark, intake, t) for t in ("branch", "employee", "product", "customer_accounts")}
@@ -61,10 +62,10 @@ def write_merge(spark: SparkSession, source_dir: str, intake: str, run: str) ->
     merged = write(merged_accounts(accounts), "merged")
     survivors = merged.where("customer_id = survivor").select("customer_id")
     customers = write(accounts.join(survivors, "customer_id", "left_semi"), "customers")
-    orders = write(moved_orders(read_table(spark, source_dir, "order_headers").distinct(), merged), "orders")
+    orders = write(moved_orders(distinct_rows("order_headers", read_table(spark, source_dir, "order_headers")), merged), "orders")
     parents = flagged | {"customer_accounts": customers.withColumn("status", F.lit(KEPT))}
-    headers = write(flag_table("order_headers", orders.drop("original_id").distinct(), parents), "checked_orders")
-    lines = read_table(spark, source_dir, "order_items").repartition("order_id").distinct()
+    headers = write(flag_table("order_headers", distinct_rows("order_headers", orders.drop("original_id")), parents), "checked_orders")
+    lines = distinct_rows("order_items", read_table(spark, source_dir, "order_items"))
     write(flag_table("order_items", lines, parents | {"order_headers": headers}), "checked_lines")
 
 
@@ -72,7 +73,8 @@ def merged_purchases(spark: SparkSession, intake: str, run: str) -> DataFrame:
     """Purchases of each surviving customer, and the part of them that intake alone would have lost."""
     lines = spark.read.parquet(f"{run}/checked_lines").where(F.col("status") == KEPT)
     per_order = lines.groupBy("order_id").agg(money_sum(line_total(F.col("quantity"), F.col("unit_price"))).alias("total"))
-    orders = spark.read.parquet(f"{run}/orders").select("order_id", "customer_id", "original_id").distinct()
+    orders = spark.read.parquet(f"{run}/orders").select("order_id", "customer_id", "original_id")
+    orders = cluster_by(orders, "order_id").distinct()  # the sums are joined without another shuffle
     spent = per_order.join(orders, "order_id").groupBy("customer_id", "original_id").agg(F.sum("total").alias("total"))
     lost = flagged_table(spark, intake, "customer_accounts").where(F.col("status") == QUARANTINED)
     lost = lost.select(F.col("customer_id").alias("original_id"), F.lit(True).alias("lost")).distinct()
